@@ -19,6 +19,7 @@ def duck(base_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    v = _map_like(v)
     if v is None:
         return None
     if isinstance(v, float):
@@ -54,3 +55,13 @@ def assert_same(spark_df, base_dir: str, sql: str) -> None:
     assert len(lrows) == len(rrows), (len(lrows), len(rrows))
     diffs = [(a, b) for a, b in zip(lrows, rrows) if a != b]
     assert not diffs, diffs[:5]
+
+
+def _map_like(v):
+    if isinstance(v, dict) and set(v) == {"key", "value"} and isinstance(v["key"], (list, tuple)) or (
+        isinstance(v, dict) and set(v) == {"key", "value"} and hasattr(v["key"], "tolist")
+    ):
+        keys = list(v["key"])
+        vals = list(v["value"])
+        return dict(zip(keys, vals))
+    return v
