@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradewise.session import cut_lineage
+
 
 def accuracy_table(pred: DataFrame, by: str, segment: str, truth: str = "truth", predicted: str = "predicted") -> DataFrame:
     """Correct / total per ``by`` overall, per ``segment`` and per true class.
@@ -25,7 +27,13 @@ def accuracy_table(pred: DataFrame, by: str, segment: str, truth: str = "truth",
 
 
 def pair_counts(pred: DataFrame, by: list[str], truth: str = "truth", predicted: str = "predicted") -> DataFrame:
-    return pred.groupBy(*by, truth, predicted).agg(F.count(F.lit(1)).alias("rows"))
+    """Rows per (group, truth, prediction), checkpointed.
+
+    This is the only pass over the prediction table; every metric is derived from the
+    small checkpointed result, so the (possibly expensive) predictions are computed once
+    and a lost executor does not send the metric stages back to the scan.
+    """
+    return cut_lineage(pred.groupBy(*by, truth, predicted).agg(F.count(F.lit(1)).alias("rows")))
 
 
 def label_sets(counts: DataFrame, by: list[str], truth: str = "truth", predicted: str = "predicted") -> DataFrame:
@@ -106,7 +114,7 @@ def agreement_indices(pred: DataFrame, by: list[str], a: str, b: str) -> DataFra
 
     Pair counts are kept as doubles: their products overflow 64-bit integers at scale.
     """
-    cells = pred.groupBy(*by, a, b).agg(F.count(F.lit(1)).cast("double").alias("nij"))
+    cells = pair_counts(pred, by, a, b).select(*by, a, b, F.col("rows").cast("double").alias("nij"))
     w_a = Window.partitionBy(*by, a)
     w_b = Window.partitionBy(*by, b)
     w = Window.partitionBy(*by)

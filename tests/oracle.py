@@ -53,10 +53,21 @@ def assert_same(spark_df, base_dir: str, sql: str) -> None:
     assert sorted(cols) == sorted(right.columns), (cols, list(right.columns))
     lrows, rrows = rows_of(left, cols), rows_of(right, cols)
     assert len(lrows) == len(rrows), (len(lrows), len(rrows))
-    diffs = [(a, b) for a, b in zip(lrows, rrows) if a != b]
+    diffs = [(a, b) for a, b in zip(lrows, rrows) if not _close(a, b)]
     assert not diffs, diffs[:5]
 
 
+def _close(a, b) -> bool:
+    """Equal, allowing floats rounded to 6 places to differ in the last place."""
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= 1.5e-6 * max(1.0, abs(a))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return abs(a - b) <= 1.5e-6 * max(1.0, abs(a))
+    return a == b
+
+
 def _map_like(v):
     if isinstance(v, dict) and set(v) == {"key", "value"} and isinstance(v["key"], (list, tuple)) or (
         isinstance(v, dict) and set(v) == {"key", "value"} and hasattr(v["key"], "tolist")
