@@ -70,3 +70,21 @@ def code_to_letter(col: Column, letters: list[str] = CLASS_LETTERS) -> Column:
     """Strict expression form for labels already stored as integer codes."""
     mapping = F.create_map(*[x for i, ch in enumerate(letters, 1) for x in (F.lit(i), F.lit(ch))])
     return F.try_element_at(mapping, col.cast("int"))
+
+
+# Full-width ASCII variants U+FF01..U+FF5E and the ideographic space U+3000, with the
+# plain characters they stand for (U+0021..U+007E and the space).
+_WIDE = "".join(chr(c) for c in range(0xFF01, 0xFF5F)) + "\u3000"
+_NARROW = "".join(chr(c) for c in range(0x21, 0x7F)) + " "
+
+
+def recode_column(col: Column, letters: list[str] = CLASS_LETTERS) -> Column:
+    """Row-level expression form of :func:`recode_label` for streams, where no
+    dictionary of distinct spellings can be built: full-width ASCII is mapped to plain
+    ASCII (the part of NFKC that label spellings use), then the same rules apply."""
+    text = F.upper(F.trim(F.translate(F.trim(col), _WIDE, _NARROW)))
+    if len(letters) > 9:
+        raise ValueError("the expression form handles at most 9 codes")
+    code = F.regexp_extract(text, f"^0*([1-{len(letters)}])$", 1)
+    as_code = F.when(code != "", F.try_element_at(F.array(*[F.lit(x) for x in letters]), code.cast("int")))
+    return F.when(text.isin(*letters), text).otherwise(as_code)
