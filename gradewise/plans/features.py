@@ -178,3 +178,47 @@ MIXED_TYPE_ENCODING_SQL = with_clean(
     + ", CAST(gender = 2 AS DOUBLE) AS gender_2, CAST(grade = 3 AS DOUBLE) AS grade_3 FROM valid, fit"
     + " WHERE gender IN (SELECT gender FROM train) AND grade IN (SELECT grade FROM train)"
 )
+
+
+def anova_feature_ranking(spark: SparkSession, base_dir: str, m: int = 5, top: int = 10) -> DataFrame:
+    """Top advanced features per qualifying grade by ANOVA F against the class.
+
+    A grade qualifies when at least two of its classes have ``m`` or more training rows;
+    only those classes' rows are used.
+    """
+    from pyspark.sql import Window
+
+    from gradewise.operators.selection import anova_f, top_features
+
+    train = with_paper_maxima(train_set(spark, base_dir), read_papers(spark, base_dir))
+    size = F.count(F.lit(1)).over(Window.partitionBy("grade", "programme"))
+    train = train.withColumn("_size", size).where(F.col("_size") >= m)
+    ok = F.size(F.collect_set("programme").over(Window.partitionBy("grade"))) >= 2
+    train = train.withColumn("_ok", ok).where("_ok")
+    cols = X.advanced_columns()
+    long = train.select("grade", F.col("programme").alias("label"), *[cols[n].alias(n) for n in X.ADVANCED_NAMES])
+    long = long.unpivot(["grade", "label"], X.ADVANCED_NAMES, "feature", "value")
+    return round_doubles(top_features(anova_f(long, ["grade"]), ["grade"], X.ADVANCED_NAMES, top))
+
+
+def _anova_sql() -> str:
+    adv = ADVANCED_FEATURE_BUNDLE_SQL[len("WITH "):]
+    adv = adv.replace("FROM valid v LEFT JOIN", "FROM train v LEFT JOIN")
+    names = ", ".join(f"'{n}'" for n in X.ADVANCED_NAMES)
+    return f"""WITH adv AS (WITH {adv}),
+sizes AS (SELECT grade, programme, count(*) AS c FROM adv GROUP BY ALL),
+okg AS (SELECT grade FROM sizes WHERE c >= 5 GROUP BY grade HAVING count(*) >= 2),
+rows AS (SELECT a.* FROM adv a JOIN sizes s USING (grade, programme) WHERE s.c >= 5 AND grade IN (SELECT grade FROM okg)),
+long AS (SELECT grade, programme, unnest(features) AS value, unnest(range(1, 26)) AS idx FROM rows),
+per AS (SELECT grade, idx, programme, count(*) AS n_c, avg(value) AS m_c, var_pop(value) * count(*) AS ss_c
+        FROM long GROUP BY ALL),
+tot AS (SELECT grade, idx, sum(n_c) AS n, count(*) AS k, sum(n_c * m_c) / sum(n_c) AS grand, sum(ss_c) AS within
+        FROM per GROUP BY ALL),
+f AS (SELECT t.grade, t.idx, CASE WHEN within > 0 AND k > 1 AND n > k THEN
+          (sum(p.n_c * (p.m_c - t.grand) * (p.m_c - t.grand)) / (k - 1)) / (within / (n - k)) END AS f_score
+      FROM tot t JOIN per p USING (grade, idx) GROUP BY t.grade, t.idx, t.within, t.k, t.n),
+r AS (SELECT *, row_number() OVER (PARTITION BY grade ORDER BY CASE WHEN f_score > 0 THEN round(log10(f_score), 7) WHEN f_score IS NOT NULL THEN -1e300 END DESC NULLS LAST, idx) AS rank FROM f)
+SELECT grade, [{names}][idx] AS feature, round(f_score, 9) AS f_score, rank::INTEGER AS rank FROM r WHERE rank <= 10"""
+
+
+ANOVA_FEATURE_RANKING_SQL = _anova_sql()

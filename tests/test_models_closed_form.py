@@ -41,3 +41,9 @@ def _dirs():
 def test_job_matches_sql(spark, scale, name, job, sql):
     base = os.path.join(data_root(), scale)
     assert_same(job(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("scale", _dirs())
+def test_anova_ranking_matches_sql(spark, scale):
+    base = os.path.join(data_root(), scale)
+    assert_same(FE.anova_feature_ranking(spark, base), base, FE.ANOVA_FEATURE_RANKING_SQL)
