@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LOG_SQRT_2PI = 0.5 * math.log(2.0 * math.pi)
@@ -43,6 +43,17 @@ def softmax_from_log(scores: Column) -> Column:
     )
 
 
+def with_probabilities(df: DataFrame, scores: Column, keep: list[str], name: str = "probs") -> DataFrame:
+    """Select ``keep`` plus ``name``, the softmax of the log-score map ``scores``.
+
+    The scores are projected first: the softmax reads them several times, and a
+    separate projection keeps the optimizer from repeating the score expression
+    (which would also push the projection out of whole-stage code generation).
+    """
+    staged = df.select(*keep, scores.alias("_log_scores"))
+    return staged.select(*keep, softmax_from_log(F.col("_log_scores")).alias(name))
+
+
 def normal_pdf(x: Column, mean: Column, sd: Column) -> Column:
     z = (x - mean) / sd
     return F.exp(F.lit(-0.5) * z * z) * F.lit(INV_SQRT_2PI) / sd
