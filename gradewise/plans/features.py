@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewise.functions import features as X
@@ -186,17 +186,13 @@ def anova_feature_ranking(spark: SparkSession, base_dir: str, m: int = 5, top: i
     A grade qualifies when at least two of its classes have ``m`` or more training rows;
     only those classes' rows are used.
     """
-    from pyspark.sql import Window
-
     from gradewise.operators.selection import anova_f, top_features
+    from gradewise.plans.tuning import segment_rows
 
-    train = with_paper_maxima(train_set(spark, base_dir), read_papers(spark, base_dir))
-    size = F.count(F.lit(1)).over(Window.partitionBy("grade", "programme"))
-    train = train.withColumn("_size", size).where(F.col("_size") >= m)
-    ok = F.size(F.collect_set("programme").over(Window.partitionBy("grade"))) >= 2
-    train = train.withColumn("_ok", ok).where("_ok")
-    cols = X.advanced_columns()
-    long = train.select("grade", F.col("programme").alias("label"), *[cols[n].alias(n) for n in X.ADVANCED_NAMES])
+    # Qualifying (grade, class) pairs come from a small count table and become a literal
+    # filter, so no window ever holds a whole class.
+    rows, _ = segment_rows(spark, base_dir, m)
+    long = rows.select("grade", F.col("programme").alias("label"), *X.ADVANCED_NAMES)
     long = long.unpivot(["grade", "label"], X.ADVANCED_NAMES, "feature", "value")
     return round_doubles(top_features(anova_f(long, ["grade"]), ["grade"], X.ADVANCED_NAMES, top))
 
@@ -222,3 +218,45 @@ SELECT grade, [{names}][idx] AS feature, round(f_score, 9) AS f_score, rank::INT
 
 
 ANOVA_FEATURE_RANKING_SQL = _anova_sql()
+
+
+def feature_sets() -> dict[str, dict[str, Column]]:
+    """The named feature sets of a result row (rows must carry the paper maxima)."""
+    adv = X.advanced_columns()
+    basic = {m: F.col(m) for m in MARKS}
+    basic.update({n: X.share(i) for i, n in enumerate(X.SHARE_NAMES, 1)})
+    basic.update({n: X.reciprocal(X.share(i)) for i, n in enumerate(X.INV_NAMES, 1)})
+    return {"marks": {m: F.col(m) for m in MARKS}, "basic": basic, "advanced": adv}
+
+
+def independent_components(spark: SparkSession, base_dir: str, max_components: int = 10, seed: int = 42,
+                           sets: list[str] | None = None) -> DataFrame:
+    """Independent component scores of every training row for each z-scored feature set.
+
+    Per set (marks; marks, shares and reciprocal shares; the advanced bundle) the
+    features are z-scored on the training rows and min(d, ``max_components``)
+    components are extracted by FastICA (``models.ica``) on the distinct z-scored
+    vectors weighted by their row counts.  One row per (training row, set) with the
+    component scores; each set's unmixing is saved.
+    """
+    from functools import reduce
+
+    from gradewise.models.clustering import weighted_points
+    from gradewise.models.ica import FastICA
+
+    train = with_paper_maxima(train_set(spark, base_dir), read_papers(spark, base_dir))
+    defs = feature_sets()
+    outs = []
+    for name in sets or list(defs):
+        cols = defs[name]
+        rows = train.select("result_id", *[c.alias(n) for n, c in cols.items()])
+        scaler = ZScore(list(cols)).fit(rows)
+        znames = [f"_z{i}" for i in range(len(cols))]
+        zcols = [scaler.column(n) for n in cols]
+        points = weighted_points(rows, zcols, znames)
+        model = FastICA(min(len(cols), max_components), seed=seed).fit(points, znames)
+        spark.createDataFrame([(model.to_json(),)], "model string").coalesce(1).write.mode("overwrite").text(
+            work_dir(spark, "independent_components", name))
+        outs.append(rows.select("result_id", F.lit(name).alias("feature_set"),
+                                F.array(*model.scores(zcols)).alias("components")))
+    return round_doubles(reduce(DataFrame.unionByName, outs))
