@@ -260,3 +260,54 @@ def independent_components(spark: SparkSession, base_dir: str, max_components: i
         outs.append(rows.select("result_id", F.lit(name).alias("feature_set"),
                                 F.array(*model.scores(zcols)).alias("components")))
     return round_doubles(reduce(DataFrame.unionByName, outs))
+
+
+# Scalers and reducers combined with every feature set by the representation grid.
+REPRESENTATION_SCALERS = ["zscore", "minmax"]
+REPRESENTATION_REDUCERS = ["none", "pca", "ica"]
+
+
+def representation_grid(spark: SparkSession, base_dir: str, fraction: float = 0.95, max_components: int = 10,
+                        seed: int = 42) -> DataFrame:
+    """Every (feature set, scaler, reducer) representation of the training rows.
+
+    Feature sets: marks; marks with shares and reciprocal shares; the advanced bundle.
+    Scalers: z-score or min-max, fitted on the training rows.  Reducers: none,
+    principal components reaching ``fraction`` of the variance, or FastICA with
+    min(d, ``max_components``) components.  One row per (training row, representation)
+    named ``set/scaler/reducer`` with its coordinates.  Every fit is an aggregate (or a
+    few, for FastICA) whose result is applied as literal column expressions.
+    """
+    from functools import reduce
+
+    from gradewise.models.clustering import weighted_points
+    from gradewise.models.ica import FastICA
+    from gradewise.models.pca import PCA
+    from gradewise.session import cut_lineage
+
+    train = with_paper_maxima(train_set(spark, base_dir), read_papers(spark, base_dir))
+    defs = feature_sets()
+    every: dict[str, Column] = {}
+    for cols in defs.values():
+        every.update(cols)
+    rows = cut_lineage(train.select("result_id", *[c.alias(n) for n, c in every.items()]))
+    outs = []
+    for set_name, cols in defs.items():
+        names = list(cols)
+        for scaler_name in REPRESENTATION_SCALERS:
+            scaler = (ZScore if scaler_name == "zscore" else MinMax)(names).fit(rows)
+            scaled = [scaler.column(n) for n in names]
+            for reducer in REPRESENTATION_REDUCERS:
+                if reducer == "none":
+                    coords = scaled
+                elif reducer == "pca":
+                    pca = PCA().fit(rows, scaled)
+                    coords = pca.project(scaled, pca.count_for(fraction))
+                else:
+                    snames = [f"_s{i}" for i in range(len(names))]
+                    model = FastICA(min(len(names), max_components), seed=seed).fit(
+                        weighted_points(rows, scaled, snames), snames)
+                    coords = model.scores(scaled)
+                outs.append(rows.select("result_id", F.lit(f"{set_name}/{scaler_name}/{reducer}").alias(
+                    "representation"), F.array(*coords).alias("coords")))
+    return round_doubles(reduce(DataFrame.unionByName, outs))

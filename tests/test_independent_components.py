@@ -48,3 +48,25 @@ def test_marks_components_match_numpy(spark, sf_small):
     assert s.shape == want.shape
     assert np.allclose(np.cov(s, rowvar=False, bias=True), np.eye(5), atol=1e-6)
     assert np.allclose(s, want, atol=1e-4)
+
+
+def test_representation_grid_shapes_and_pca(spark, sf_small):
+    got = FE.representation_grid(spark, sf_small).toPandas()
+    train = duck(sf_small, with_clean(" SELECT result_id, q1, q2, q3, q4, q5 FROM train")).sort_values("result_id")
+    assert got["representation"].nunique() == 18
+    assert (got.groupby("representation")["result_id"].nunique() == len(train)).all()
+    x = train[MARKS].to_numpy(float)
+    z = (x - x.mean(axis=0)) / x.std(axis=0)
+    zs = got[got.representation == "marks/zscore/none"].sort_values("result_id")
+    assert np.allclose(np.array(zs["coords"].tolist()), z, atol=1e-8)
+    mm = (x - x.min(axis=0)) / (x.max(axis=0) - x.min(axis=0))
+    pc = got[got.representation == "marks/minmax/pca"].sort_values("result_id")
+    s = np.array(pc["coords"].tolist())
+    vals, vecs = np.linalg.eigh(np.cov(mm, rowvar=False))
+    vecs = vecs[:, np.argsort(vals)[::-1]][:, : s.shape[1]]
+    want = (mm - mm.mean(axis=0)) @ vecs
+    assert np.allclose(np.abs(s), np.abs(want), atol=1e-6)
+    ratios = np.sort(vals)[::-1] / vals.sum()
+    assert s.shape[1] == int(np.searchsorted(np.cumsum(ratios), 0.95 - 1e-12) + 1)
+    adv = got[got.representation == "advanced/zscore/ica"]
+    assert adv["coords"].map(len).eq(10).all()
