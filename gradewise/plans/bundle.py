@@ -21,7 +21,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradewise.functions import features as X
 from gradewise.functions.probability import argmax_label
 from gradewise.models import stored_bayes
 from gradewise.models.pca import PCA
@@ -81,10 +80,10 @@ def gated_fusion(members: list[tuple[Column, float, float]]) -> Column:
     return F.map_from_arrays(keys, F.transform(keys, fused))
 
 
-def score_with_model_bundle(spark: SparkSession, base_dir: str, m: int = 5, seed: int = 42) -> DataFrame:
-    """Fit the bundle on the training rows and score every eval and unseen row: each
-    member's probabilities (the grade forest is null where the grade has none), the
-    fused map, the predicted class (smallest label on ties) and each member's class."""
+def bundle_members(spark: SparkSession, base_dir: str, m: int = 5, seed: int = 42) -> DataFrame:
+    """Fit the bundle's members on the training rows (saving the forests) and give every
+    eval and unseen row ``global_probs``, ``forest_probs`` (null where the row's grade
+    has no forest) and ``bayes_probs``."""
     papers = read_papers(spark, base_dir)
     train = cut_lineage(with_paper_maxima(train_set(spark, base_dir), papers))
     rows = cut_lineage(with_paper_maxima(
@@ -126,6 +125,14 @@ def score_with_model_bundle(spark: SparkSession, base_dir: str, m: int = 5, seed
         out = out.join(reduce(DataFrame.unionByName, per_grade), "result_id", "left")
     else:
         out = out.withColumn("forest_probs", F.lit(None).cast("map<string,double>"))
+    return out
+
+
+def score_with_model_bundle(spark: SparkSession, base_dir: str, m: int = 5, seed: int = 42) -> DataFrame:
+    """Score every eval and unseen row with the bundle: each member's probabilities, the
+    gated fused map, the predicted class (smallest label on ties) and each member's
+    class."""
+    out = bundle_members(spark, base_dir, m, seed)
     members = [(F.col("global_probs"), GATED_WEIGHTS[0], DEFAULT_WEIGHTS[0]),
                (F.col("forest_probs"), GATED_WEIGHTS[1], DEFAULT_WEIGHTS[1]),
                (F.col("bayes_probs"), GATED_WEIGHTS[2], DEFAULT_WEIGHTS[2])]
@@ -138,3 +145,43 @@ def score_with_model_bundle(spark: SparkSession, base_dir: str, m: int = 5, seed
     path = work_dir(spark, "score_with_model_bundle", "predictions")
     round_doubles(final).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Class-weighted fusion of a grade forest with the global forest: (grade forest, global)
+# weights for the favoured class and for every other class.
+HYBRID_CLASS = "C"
+HYBRID_CLASS_WEIGHTS = (0.3, 0.7)
+HYBRID_OTHER_WEIGHTS = (0.7, 0.3)
+
+
+def hybrid_fusion(segment: Column, global_: Column) -> Column:
+    """``ws * p_seg(c) + wg * p_glob(c)`` over the union of both class sets, a class a
+    member lacks counting 0, not renormalised; the global map alone where there is no
+    segment map."""
+    keys = F.array_distinct(F.concat(F.map_keys(segment), F.map_keys(global_)))
+
+    def fused(c):
+        ws = F.when(c == F.lit(HYBRID_CLASS), F.lit(HYBRID_CLASS_WEIGHTS[0])).otherwise(F.lit(HYBRID_OTHER_WEIGHTS[0]))
+        wg = F.when(c == F.lit(HYBRID_CLASS), F.lit(HYBRID_CLASS_WEIGHTS[1])).otherwise(F.lit(HYBRID_OTHER_WEIGHTS[1]))
+        return ws * F.coalesce(F.element_at(segment, c), F.lit(0.0)) + wg * F.coalesce(
+            F.element_at(global_, c), F.lit(0.0))
+
+    return F.when(segment.isNull(), global_).otherwise(F.map_from_arrays(keys, F.transform(keys, fused)))
+
+
+def hybrid_two_model_fusion(spark: SparkSession, base_dir: str, m: int = 5, seed: int = 42) -> DataFrame:
+    """Fuse the row's grade forest with the global forest (route 'ensemble'), or take the
+    global forest alone where the grade has no forest (route 'pca')."""
+    out = bundle_members(spark, base_dir, m, seed)
+    staged = out.select("result_id", hybrid_fusion(F.col("forest_probs"), F.col("global_probs")).alias("fused"),
+                        F.when(F.col("forest_probs").isNull(), F.lit("pca")).otherwise(F.lit("ensemble")).alias("route"))
+    final = staged.select("result_id", "fused", argmax_label(F.col("fused")).alias("predicted"), "route")
+    path = work_dir(spark, "hybrid_two_model_fusion", "predictions")
+    round_doubles(final).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def gated_three_model_fusion(spark: SparkSession, base_dir: str, m: int = 5, seed: int = 42) -> DataFrame:
+    """The bundle's gated fusion of global forest, grade forest and stored Bayes:
+    ``result_id``, ``fused``, ``predicted`` and each member's class in ``members``."""
+    return score_with_model_bundle(spark, base_dir, m, seed).select("result_id", "fused", "predicted", "members")
