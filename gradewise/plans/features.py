@@ -244,21 +244,33 @@ def independent_components(spark: SparkSession, base_dir: str, max_components: i
     from gradewise.models.clustering import weighted_points
     from gradewise.models.ica import FastICA
 
+    from concurrent.futures import ThreadPoolExecutor
+
+    from gradewise.session import cut_lineage
+
     train = with_paper_maxima(train_set(spark, base_dir), read_papers(spark, base_dir))
     defs = feature_sets()
-    outs = []
-    for name in sets or list(defs):
-        cols = defs[name]
-        rows = train.select("result_id", *[c.alias(n) for n, c in cols.items()])
-        scaler = ZScore(list(cols)).fit(rows)
+    every: dict[str, Column] = {}
+    for cols in defs.values():
+        every.update(cols)
+    rows = cut_lineage(train.select("result_id", *[c.alias(n) for n, c in every.items()]))
+
+    def fit_one(name: str) -> DataFrame:
+        cols = list(defs[name])
+        scaler = ZScore(cols).fit(rows)
         znames = [f"_z{i}" for i in range(len(cols))]
         zcols = [scaler.column(n) for n in cols]
         points = weighted_points(rows, zcols, znames)
         model = FastICA(min(len(cols), max_components), seed=seed).fit(points, znames)
         spark.createDataFrame([(model.to_json(),)], "model string").coalesce(1).write.mode("overwrite").text(
             work_dir(spark, "independent_components", name))
-        outs.append(rows.select("result_id", F.lit(name).alias("feature_set"),
-                                F.array(*model.scores(zcols)).alias("components")))
+        return rows.select("result_id", F.lit(name).alias("feature_set"), F.array(*model.scores(zcols)).alias("components"))
+
+    # The sets are independent fits of many small jobs each; running them side by side
+    # keeps the cluster busy between one set's steps.
+    names = sets or list(defs)
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        outs = list(pool.map(fit_one, names))
     return round_doubles(reduce(DataFrame.unionByName, outs))
 
 
@@ -278,6 +290,7 @@ def representation_grid(spark: SparkSession, base_dir: str, fraction: float = 0.
     named ``set/scaler/reducer`` with its coordinates.  Every fit is an aggregate (or a
     few, for FastICA) whose result is applied as literal column expressions.
     """
+    from concurrent.futures import ThreadPoolExecutor
     from functools import reduce
 
     from gradewise.models.clustering import weighted_points
@@ -291,23 +304,26 @@ def representation_grid(spark: SparkSession, base_dir: str, fraction: float = 0.
     for cols in defs.values():
         every.update(cols)
     rows = cut_lineage(train.select("result_id", *[c.alias(n) for n, c in every.items()]))
-    outs = []
-    for set_name, cols in defs.items():
-        names = list(cols)
-        for scaler_name in REPRESENTATION_SCALERS:
-            scaler = (ZScore if scaler_name == "zscore" else MinMax)(names).fit(rows)
-            scaled = [scaler.column(n) for n in names]
-            for reducer in REPRESENTATION_REDUCERS:
-                if reducer == "none":
-                    coords = scaled
-                elif reducer == "pca":
-                    pca = PCA().fit(rows, scaled)
-                    coords = pca.project(scaled, pca.count_for(fraction))
-                else:
-                    snames = [f"_s{i}" for i in range(len(names))]
-                    model = FastICA(min(len(names), max_components), seed=seed).fit(
-                        weighted_points(rows, scaled, snames), snames)
-                    coords = model.scores(scaled)
-                outs.append(rows.select("result_id", F.lit(f"{set_name}/{scaler_name}/{reducer}").alias(
-                    "representation"), F.array(*coords).alias("coords")))
+    def build(spec: tuple[str, str, str]) -> DataFrame:
+        set_name, scaler_name, reducer = spec
+        names = list(defs[set_name])
+        scaler = (ZScore if scaler_name == "zscore" else MinMax)(names).fit(rows)
+        scaled = [scaler.column(n) for n in names]
+        if reducer == "none":
+            coords = scaled
+        elif reducer == "pca":
+            pca = PCA().fit(rows, scaled)
+            coords = pca.project(scaled, pca.count_for(fraction))
+        else:
+            snames = [f"_s{i}" for i in range(len(names))]
+            model = FastICA(min(len(names), max_components), seed=seed).fit(
+                weighted_points(rows, scaled, snames), snames)
+            coords = model.scores(scaled)
+        return rows.select("result_id", F.lit(f"{set_name}/{scaler_name}/{reducer}").alias("representation"),
+                           F.array(*coords).alias("coords"))
+
+    # Each representation's fit is a handful of small jobs; they run side by side.
+    specs = [(s, c, r) for s in defs for c in REPRESENTATION_SCALERS for r in REPRESENTATION_REDUCERS]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        outs = list(pool.map(build, specs))
     return round_doubles(reduce(DataFrame.unionByName, outs))
