@@ -64,25 +64,6 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_shingles", "set_sum", "set_mix", "keys"])
 
 
-def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each document with the first one under the same key; rows come sorted by key and id."""
-    key, first, edge = None, None, []
-    for batch in batches:
-        keys, ids = batch.column("key").to_numpy(), batch.column("rep").to_numpy()
-        if not len(keys):
-            continue
-        new = np.concatenate([[keys[0] != key], keys[1:] != keys[:-1]])
-        hub = np.where(new, ids, 0)
-        start = np.maximum.accumulate(np.where(new, np.arange(len(ids)), -1))
-        hub = np.where(start >= 0, ids[np.maximum(start, 0)], ids[0] if first is None else first)
-        edge.append(np.unique(np.stack([ids, hub], axis=1)[ids != hub], axis=0))
-        key, first = keys[-1], hub[-1]
-        if sum(map(len, edge)) > 1_000_000:
-            edge = [np.unique(np.concatenate(edge), axis=0)]
-    found = np.unique(np.concatenate(edge), axis=0) if edge else np.zeros((0, 2), dtype=np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
-
-
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 64):
@@ -165,8 +146,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     reps = signed.join(classes.select(*same, "rep", "copies"), same).filter("doc_id = rep")
     keys = reps.select("rep", F.explode("keys").alias("key"))
     keys = keep(keys, "index-keys")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = (keys.repartition(parts, "key").sortWithinPartitions("key", "rep").mapInArrow(_meetings, "a long, b long"))
+    # Who meets under a key is linked with the first of them; the written minima let a hot key be split.
+    first = keep(keys.groupBy("key").agg(F.min("rep").alias("first"), F.max("rep").alias("last"))
+                 .filter("last > first").select("key", "first"), "shared-keys")
+    met = keys.join(first, "key").select(F.col("rep").alias("a"), F.col("first").alias("b"))
     groups = keep(connected_components(met), "candidate-groups")
 
     inside = groups.withColumnRenamed("node", "rep").join(classes, "rep")
@@ -174,7 +157,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")),
         "group-sizes")
     members = keep(inside.join(size, "component").select("rep", "component", "copies", "blocks").distinct(), "members")
-    sets = keep(rows.join(members, rows.doc_id == members.rep).select("rep", "component", "copies", "blocks", "text")
+    # Both sides grow with the corpus, so this is a merge join at every size.
+    sets = keep(rows.join(members.hint("merge"), rows.doc_id == members.rep).select("rep", "component", "copies", "blocks", "text")
                 .mapInArrow(_sets, "rep long, component long, copies long, blocks long, shingles binary"), "sets")
     pairs = (sets.withColumn("block", F.expr("pmod(xxhash64(rep), blocks)"))
              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
