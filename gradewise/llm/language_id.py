@@ -189,19 +189,30 @@ def _calibrate(logits: np.ndarray, truth: np.ndarray) -> float:
     return float(grid[int(np.argmin(loss))])
 
 
-def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``lang_score`` (0 to 1) to ``docs``."""
-    model = docs.sparkSession.sparkContext.broadcast(model)
+def _predicted(docs: DataFrame, model: LanguageModel, text_col: str) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, lang_score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        found = [model.value.predict(t) for t in texts]
-        return pd.DataFrame(found, columns=["lang_pred", "lang_score"])
+        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "lang_score"])
+
+    return docs.withColumn("__found", predict(F.col(text_col)))
+
 
-    return docs.withColumn("__found", predict(F.col(text_col))).select(
+def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """Add ``lang_pred`` and ``lang_score`` (0 to 1) to ``docs``, in place of columns so named."""
+    return _predicted(docs, model, text_col).select(
         *[F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "lang_score")], "__found.*")
 
 
+def drop_undetermined(docs: DataFrame, model: LanguageModel, text_col: str = "text",
+                      min_score: float = 0.5) -> DataFrame:
+    """Return the rows of ``docs`` whose language is known with at least ``min_score``."""
+    found = _predicted(docs, model, text_col).filter(
+        (F.col("__found.lang_pred") != UNDETERMINED) & (F.col("__found.lang_score") >= min_score))
+    return found.drop("__found")
+
+
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     docs = read_table(spark, base_dir, "documents").select(
