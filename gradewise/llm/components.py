@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradewise.llm.tables import keep
 
 
+def group_labels(linked: np.ndarray, left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
+    """Label ``n`` rows by the smallest one that links lead to.
+
+    ``linked`` tells which of the rows ``left`` are linked with which of the rows ``right``.
+    """
+    label = np.arange(n)
+    while True:
+        new = label.copy()
+        new[left] = np.minimum(new[left], np.where(linked, new[right][None, :], n).min(axis=1, initial=n))
+        new[right] = np.minimum(new[right], np.where(linked, new[left][:, None], n).min(axis=0, initial=n))
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new
+
+
 def _star(edges: DataFrame, large: bool) -> DataFrame:
     """One contraction of ``edges`` (``a > b``).
 

@@ -81,11 +81,11 @@ class LanguageModel:
         if counts is None:
             return UNDETERMINED, 0.0
         at, value = self.features(counts)
-        p = _softmax((value @ self.weights[at] + self.bias) / self.temperature)
+        p = softmax((value @ self.weights[at] + self.bias) / self.temperature)
         return self.labels[int(p.argmax())], float(p.max())
 
 
-def _softmax(z: np.ndarray) -> np.ndarray:
+def softmax(z: np.ndarray) -> np.ndarray:
     e = np.exp(z - z.max(axis=-1, keepdims=True))
     return e / e.sum(axis=-1, keepdims=True)
 
@@ -116,10 +116,13 @@ def _sparse_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [("label", pa.string()), ("at", pa.binary()), ("count", pa.binary())]))
 
 
-def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray, int]], n_classes: int, epochs: int = 4,
+def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray, np.ndarray]], n_classes: int, epochs: int = 4,
                       alpha: float = 0.5, beta: float = 1.0, l1: float = 0.002, l2: float = 0.1,
                       seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """FTRL-proximal with one learning rate per weight; returns weights and class biases."""
+    """FTRL-proximal with one learning rate per weight; returns weights and class biases.
+
+    A row has the places and values of its features and the chance of each class.
+    """
     z, n = np.zeros(((1 << BITS) + 1, n_classes)), np.zeros(((1 << BITS) + 1, n_classes))
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -128,11 +131,10 @@ def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray, int]], n_classes:
     rng = np.random.default_rng(seed)
     for _ in range(epochs):
         for i in rng.permutation(len(rows)):
-            at, value, label = rows[i]
+            at, value, target = rows[i]
             at, value = np.append(at, 1 << BITS), np.append(value, 0.3)
             w = weights(z[at], n[at])
-            error = _softmax(value @ w)
-            error[label] -= 1
+            error = softmax(value @ w) - target
             gradient = value[:, None] * error
             rate = (np.sqrt(n[at] + gradient**2) - np.sqrt(n[at])) / alpha
             z[at] += gradient - rate * w
@@ -174,7 +176,7 @@ def fit(docs: DataFrame, text_col: str = "text", label_col: str = "lang", sample
     order = np.random.default_rng(seed).permutation(len(examples))
     aside = {int(i) for i in order[: len(order) // 5]}
     model.weights, model.bias = follow_the_leader(
-        [x for i, x in enumerate(examples) if i not in aside], len(labels))
+        [(at, v, np.eye(len(labels))[k]) for i, (at, v, k) in enumerate(examples) if i not in aside], len(labels))
     if aside:
         model.temperature = _calibrate(
             np.array([v @ model.weights[at] + model.bias for at, v, _ in (examples[i] for i in sorted(aside))]),
@@ -185,7 +187,7 @@ def fit(docs: DataFrame, text_col: str = "text", label_col: str = "lang", sample
 def _calibrate(logits: np.ndarray, truth: np.ndarray) -> float:
     """The temperature with the least log loss, from a fine grid."""
     grid = np.geomspace(0.05, 20, 121)
-    loss = [-np.log(np.maximum(_softmax(logits / t)[np.arange(len(truth)), truth], 1e-12)).mean() for t in grid]
+    loss = [-np.log(np.maximum(softmax(logits / t)[np.arange(len(truth)), truth], 1e-12)).mean() for t in grid]
     return float(grid[int(np.argmin(loss))])
 
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradewise.llm.components import connected_components
+from gradewise.llm.components import connected_components, group_labels
 from gradewise.llm.shingles import mix, shingle_set
 from gradewise.llm.tables import keep, read_table
 
@@ -114,17 +114,7 @@ def _verify(group: pa.Table) -> pa.Table:
         links[left] += linked @ copies[right]
         if right is not left:
             links[right] += linked.T @ copies[left]
-        label = np.arange(len(ids))
-        while True:  # the smallest label spreads along the links
-            reach = np.where(linked, label[right][None, :], len(ids)).min(axis=1)
-            label[left] = np.minimum(label[left], reach)
-            back = np.where(linked, label[left][:, None], len(ids)).min(axis=0)
-            new = label.copy()
-            new[right] = np.minimum(new[right], back)
-            new = new[new]
-            if (new == label).all() and (reach >= label[left]).all():
-                break
-            label = new
+        label = group_labels(linked, left, right, len(ids))
         a, b = ids, ids[label]
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()),
                      "links": pa.array(links if len(a) else [], pa.int64())})
