@@ -131,26 +131,27 @@ def shared_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     rank = np.zeros(n + MIN_BYTES, dtype=np.int64)
     active, depth = np.arange(n), 8
 
-    def refine(active: np.ndarray, keys: tuple[np.ndarray, ...], base: np.ndarray) -> np.ndarray:
+    def refine(active: np.ndarray, key: np.ndarray, base: np.ndarray) -> np.ndarray:
         """Sort the active suffixes, set their new ranks and return those not alone in a group."""
-        order = np.lexsort(keys[::-1]) if len(keys) > 1 else np.argsort(keys[0], kind="stable")
-        new = np.ones(len(order), dtype=bool)
-        new[1:] = np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)
-        old = np.ones(len(order), dtype=bool)
-        old[1:] = base[order][1:] != base[order][:-1]
+        order = np.argsort(key)
+        key, base, active = key[order], base[order], active[order]
+        new, old = np.ones(len(order), dtype=bool), np.ones(len(order), dtype=bool)
+        new[1:], old[1:] = key[1:] != key[:-1], base[1:] != base[:-1]
         place = np.arange(len(order))
-        start = np.maximum.accumulate(np.where(new, place, 0)) - np.maximum.accumulate(np.where(old, place, 0))
-        rank[active[order]] = base[order] + start
-        alone = new & np.append(new[1:], True)
-        return np.sort(active[order][~alone])
+        rank[active] = base + np.maximum.accumulate(np.where(new, place, 0)) - np.maximum.accumulate(
+            np.where(old, place, 0))
+        return active[~(new & np.append(new[1:], True))]
 
-    active = refine(active, (key,), np.zeros(n, dtype=np.int64))
+    def pairs(active: np.ndarray, ahead: int) -> np.ndarray:
+        return (rank[active] << 32) | rank[active + ahead]
+
+    active = refine(active, key, np.zeros(n, dtype=np.int64))
     while depth < 256:
-        active = refine(active, (rank[active], rank[active + depth]), rank[active])
+        active = refine(active, pairs(active, depth), rank[active])
         depth *= 2
-    wanted = starts[np.isin(starts, active, assume_unique=True)]
-    shared = refine(wanted, (rank[wanted], rank[wanted + MIN_BYTES - depth]), rank[wanted])
-    return np.isin(starts, shared, assume_unique=True)
+    wanted = starts[np.isin(starts, active)]
+    shared = refine(wanted, pairs(wanted, MIN_BYTES - depth), rank[wanted])
+    return np.isin(starts, shared)
 
 
 def _runs(flags: np.ndarray) -> np.ndarray:
