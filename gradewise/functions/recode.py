@@ -1,90 +1,42 @@
 """Label recoding.
 
 Class labels arrive as letters in some files and as codes in others, with stray blanks,
-lower case, zero padding and full-width characters.  Recoding is applied to the
-*distinct* raw values only (a small dictionary built by Spark) and joined back, so the
-Unicode normalisation runs once per distinct spelling instead of once per row.
+lower case, zero padding and full-width characters.  One column expression recodes them,
+in tables and in streams alike, so it needs no dictionary, join or Python worker.
 """
 
 from __future__ import annotations
 
-import re
 import unicodedata
+from functools import cache
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from gradewise.session import small_side
 
 # Class letters in code order: code 1 is A, code 2 is B, code 3 is C, code 4 is D.
 CLASS_LETTERS = ["A", "B", "C", "D"]
 
-_CODE = re.compile(r"0*([1-9][0-9]*)")
-
-
-def recode_label(raw: str | None, letters: list[str] = CLASS_LETTERS) -> str | None:
-    """Recode one raw label: trim, NFKC, upper-case; letters stay, integer codes map."""
-    if raw is None:
-        return None
-    text = unicodedata.normalize("NFKC", raw.strip()).strip().upper()
-    if text in letters:
-        return text
-    m = _CODE.fullmatch(text)
-    if m:
-        code = int(m.group(1))
-        if 1 <= code <= len(letters):
-            return letters[code - 1]
-    return None
-
-
-@F.pandas_udf(T.StringType())
-def _recode_udf(raw: pd.Series) -> pd.Series:
-    return raw.map(lambda v: recode_label(v) if isinstance(v, str) else None)
-
-
-def label_dictionary(df: DataFrame, col: str) -> DataFrame:
-    """Distinct raw values of ``col`` with their recoded label: ``(raw, label)``."""
-    distinct = df.select(F.col(col).alias("raw")).where(F.col("raw").isNotNull()).distinct()
-    return distinct.select("raw", _recode_udf("raw").alias("label"))
 
+@cache
+def _spellings(wanted: str) -> tuple[str, str]:
+    """Characters whose compatibility form in upper case is one of ``wanted``, and these.
 
-def with_recoded_label(
-    df: DataFrame, col: str = "programme", out: str = "programme", spellings: DataFrame | None = None
-) -> DataFrame:
-    """Replace (or add) ``out`` with the recoded value of ``col``; unmapped values become null.
-
-    ``spellings`` is any DataFrame whose ``col`` holds every raw spelling that occurs in
-    ``df`` (for example the raw table before deduplication, which avoids recomputing
-    ``df``); by default the distinct values are taken from ``df`` itself.
+    Every kind of white space stands for a blank.
     """
-    source = df if spellings is None else spellings
-    lookup, _ = small_side(label_dictionary(source.select(col), col))
-    joined = df.join(lookup, df[col] == lookup["raw"], "left")
-    keep = [c for c in df.columns if c != out]
-    return joined.select(*[df[c] for c in keep], F.col("label").alias(out))
-
-
-def code_to_letter(col: Column, letters: list[str] = CLASS_LETTERS) -> Column:
-    """Strict expression form for labels already stored as integer codes."""
-    mapping = F.create_map(*[x for i, ch in enumerate(letters, 1) for x in (F.lit(i), F.lit(ch))])
-    return F.try_element_at(mapping, col.cast("int"))
-
-
-# Full-width ASCII variants U+FF01..U+FF5E and the ideographic space U+3000, with the
-# plain characters they stand for (U+0021..U+007E and the space).
-_WIDE = "".join(chr(c) for c in range(0xFF01, 0xFF5F)) + "\u3000"
-_NARROW = "".join(chr(c) for c in range(0x21, 0x7F)) + " "
+    pairs = []
+    for c in map(chr, range(0x110000)):
+        plain = " " if c.isspace() else unicodedata.normalize("NFKC", c).upper()
+        if plain != c and len(plain) == 1 and (plain in wanted or plain == " "):
+            pairs.append((c, plain))
+    return "".join(c for c, _ in pairs), "".join(p for _, p in pairs)
 
 
 def recode_column(col: Column, letters: list[str] = CLASS_LETTERS) -> Column:
-    """Row-level expression form of :func:`recode_label` for streams, where no
-    dictionary of distinct spellings can be built: full-width ASCII is mapped to plain
-    ASCII (the part of NFKC that label spellings use), then the same rules apply."""
-    text = F.upper(F.trim(F.translate(F.trim(col), _WIDE, _NARROW)))
+    """Recode a label: letters stay, codes 1, 2, ... give the letters, anything else is null."""
     if len(letters) > 9:
-        raise ValueError("the expression form handles at most 9 codes")
+        raise ValueError("at most 9 codes are handled")
+    text = F.trim(F.translate(col, *_spellings("".join(letters) + "0123456789")))
     code = F.regexp_extract(text, f"^0*([1-{len(letters)}])$", 1)
     as_code = F.when(code != "", F.try_element_at(F.array(*[F.lit(x) for x in letters]), code.cast("int")))
     return F.when(text.isin(*letters), text).otherwise(as_code)
+

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradewise.functions.recode import recode_column, with_recoded_label
+from gradewise.functions.recode import recode_column
 from gradewise.session import small_side
 from gradewise.sources.tables import MARKS
 
@@ -83,25 +83,17 @@ def clean_results(raw: DataFrame, papers: DataFrame, with_rules: bool = False) -
     which the quarantine output uses.
     """
     cur = current_rows(raw)
-    return clean_rows(cur, papers, with_rules, spellings=raw)
+    return clean_rows(cur, papers, with_rules)
 
 
-def clean_rows(cur: DataFrame, papers: DataFrame, with_rules: bool = False,
-               spellings: DataFrame | None = None, row_level: bool = False) -> DataFrame:
-    """Type, recode and validate rows as they are (no deduplication).
-
-    ``row_level=True`` recodes labels with a column expression instead of a dictionary
-    of distinct spellings, so the plan works on a stream.
-    """
+def clean_rows(cur: DataFrame, papers: DataFrame, with_rules: bool = False) -> DataFrame:
+    """Type, recode and validate rows as they are (no deduplication), of a table or a stream."""
     cur = cur.select(
         *[F.col(c) for c in cur.columns if c not in MARKS + ["mcq", "student_ref", "marker_note"]],
         F.trim(F.col("student_ref")).alias("student_ref"),
         *[_nan_to_null(c) for c in MARKS + ["mcq"]],
     )
-    if row_level:
-        cur = cur.withColumn("programme", recode_column(F.col("programme")))
-    else:
-        cur = with_recoded_label(cur, "programme", "programme", spellings=spellings)
+    cur = cur.withColumn("programme", recode_column(F.col("programme")))
     maxima = papers.select("exam_code", *[f"{q}_max" for q in MARKS], "mcq_max")
     maxima, _ = small_side(maxima)
     joined = cur.join(maxima, "exam_code", "left")
@@ -147,9 +139,7 @@ def domain_violations(raw: DataFrame) -> DataFrame:
     """
     cur = current_rows(raw.select("result_id", "loaded_at", "gender", "grade", "programme"))
     cur = cur.withColumnRenamed("programme", "raw_programme")
-    cur = with_recoded_label(
-        cur, "raw_programme", "recoded", spellings=raw.select(F.col("programme").alias("raw_programme"))
-    )
+    cur = cur.withColumn("recoded", recode_column(F.col("raw_programme")))
     bad = F.array(
         F.when(F.coalesce(~F.col("gender").isin(1, 2), F.lit(True)),
                F.struct(F.lit("gender").alias("column_name"), F.col("gender").cast("string").alias("value"))),

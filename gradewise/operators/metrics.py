@@ -113,6 +113,7 @@ def agreement_indices(pred: DataFrame, by: list[str], a: str, b: str) -> DataFra
     entropies, natural log) between labelings ``a`` and ``b`` per group.
 
     Pair counts are kept as doubles: their products overflow 64-bit integers at scale.
+    A group of one row agrees with itself: both indices are 1.
     """
     cells = pair_counts(pred, by, a, b).select(*by, a, b, F.col("rows").cast("double").alias("nij"))
     w_a = Window.partitionBy(*by, a)
@@ -133,7 +134,7 @@ def agreement_indices(pred: DataFrame, by: list[str], a: str, b: str) -> DataFra
         F.sum(F.when(F.col("fb"), -(F.col("bj") / F.col("n")) * F.log(F.col("bj") / F.col("n")))).alias("hb"),
         F.count_if(F.col("fa")).alias("ka"), F.count_if(F.col("fb")).alias("kb"),
     )
-    expected = F.col("sa") * F.col("sb") / _pairs(F.col("n"))
+    expected = F.when(F.col("n") > 1, F.col("sa") * F.col("sb") / _pairs(F.col("n"))).otherwise(0.0)
     maxi = 0.5 * (F.col("sa") + F.col("sb"))
     denom = maxi - expected
     ari = F.when(denom == 0, F.lit(1.0)).otherwise((F.col("sij") - expected) / denom)

@@ -28,7 +28,7 @@ from gradewise.models.scaling import ZScore
 from gradewise.plans.common import table, train_set, valid_set
 from gradewise.plans.features import feature_sets, with_paper_maxima
 from gradewise.plans.tuning import qualifying_classes
-from gradewise.session import cut_lineage, round_doubles, work_dir
+from gradewise.session import cut_lineage, round_doubles, run_dir, work_dir
 from gradewise.sources.tables import MARKS, read_papers
 
 # Fixed forest settings of the bundle members.
@@ -142,7 +142,7 @@ def score_with_model_bundle(spark: SparkSession, base_dir: str, m: int = 5, seed
                                lambda _k, v: v.isNotNull())
     final = staged.select("result_id", "global_probs", "forest_probs", "bayes_probs", "fused",
                           argmax_label(F.col("fused")).alias("predicted"), member_pred.alias("members"))
-    path = work_dir(spark, "score_with_model_bundle", "predictions")
+    path = run_dir(spark, "score_with_model_bundle", "predictions")
     round_doubles(final).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -176,7 +176,7 @@ def hybrid_two_model_fusion(spark: SparkSession, base_dir: str, m: int = 5, seed
     staged = out.select("result_id", hybrid_fusion(F.col("forest_probs"), F.col("global_probs")).alias("fused"),
                         F.when(F.col("forest_probs").isNull(), F.lit("pca")).otherwise(F.lit("ensemble")).alias("route"))
     final = staged.select("result_id", "fused", argmax_label(F.col("fused")).alias("predicted"), "route")
-    path = work_dir(spark, "hybrid_two_model_fusion", "predictions")
+    path = run_dir(spark, "hybrid_two_model_fusion", "predictions")
     round_doubles(final).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

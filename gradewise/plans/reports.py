@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gradewise.operators import histograms, ingest, profile, ranking
 from gradewise.plans.common import clean_table, train_set, valid_set
 from gradewise.plans.sql_common import with_clean
-from gradewise.session import round_doubles, work_dir
+from gradewise.session import round_doubles, run_dir
 from gradewise.sources.tables import MARKS, read_results, read_table
 
 # ---------------------------------------------------------------- ingest and quarantine
@@ -23,11 +23,11 @@ def load_exam_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest the raw log: latest delivery per result line, recoded, typed and flagged.
 
     Writes the clean table, the quarantine table (invalid rows with their failed rules)
-    and the per-column domain warnings under the work folder, overwriting any earlier
-    run, so a rerun after a stop leaves the same tables.  Returns the clean table as
+    and the per-column domain warnings in a folder of this run, so a rerun after
+    a stop starts afresh and earlier results stay readable.  Returns the clean table as
     written.
     """
-    out = work_dir(spark, "load_exam_results")
+    out = run_dir(spark, "load_exam_results")
     clean = clean_table(spark, base_dir, with_rules=True)
     clean.select(*ingest.CLEAN_COLUMNS, "failed_rules").write.mode("overwrite").parquet(f"{out}/_staged")
     staged = spark.read.parquet(f"{out}/_staged")
@@ -371,7 +371,7 @@ def equal_width_histogram_sql(bins: int = 20) -> str:
            FROM vals GROUP BY ALL),
     st2 AS (SELECT *, (hi - lo) / {bins} AS w FROM st),
     binned AS (SELECT v.measure, v.programme,
-                      least(CAST(floor((v.score - s.lo) / s.w) AS INTEGER), {bins - 1}) AS bin, count(*) AS cnt
+                      least(CAST(floor((v.score - s.lo) * {bins} / (s.hi - s.lo)) AS INTEGER), {bins - 1}) AS bin, count(*) AS cnt
                FROM vals v JOIN st2 s ON v.measure = s.measure AND v.programme IS NOT DISTINCT FROM s.programme
                GROUP BY ALL),
     grid AS (SELECT s.*, CAST(b AS INTEGER) AS bin FROM st2 s, range(0, {bins}) t(b))

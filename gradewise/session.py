@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +38,15 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return path
 
 
+def run_dir(spark: SparkSession, *parts: str) -> str:
+    """A new folder under ``work_dir(spark, *parts)``, another one for every call.
+
+    Tables that a job writes and returns go here, so a later run of the job, on the same
+    or other data, leaves them readable.
+    """
+    return work_dir(spark, *parts, f"run-{uuid.uuid4().hex}")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return the reloaded plan.
 

@@ -47,7 +47,7 @@ def table_source(base_dir: str, name: str = "exam_results") -> str:
 
 def clean_stream(stream: DataFrame, papers: DataFrame) -> DataFrame:
     """Row-level cleaning of a result stream (no deduplication)."""
-    return clean_rows(stream, papers, with_rules=True, row_level=True)
+    return clean_rows(stream, papers, with_rules=True)
 
 
 # --------------------------------------------------------------------------- ingest
