@@ -8,7 +8,7 @@ work runs as ordinary Spark jobs and scales with the cluster.
 
 Layout:
 
-* ``sources``    -- declared schemas, table readers, CSV and workbook ingest, sinks.
+* ``sources``    -- declared schemas, table readers.
 * ``functions``  -- column expressions: label recoding, row features, densities,
                     probability maps.
 * ``operators``  -- relational building blocks: deduplication, profiling, rank tables,
