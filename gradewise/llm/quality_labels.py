@@ -11,58 +11,84 @@ are scored alike; where labellers have no opinion at all, the prior is the targe
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
+from operator import eq
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gradewise.llm.language_id import BITS, follow_the_leader, softmax
-from gradewise.llm.source_mixing import word_count
-from gradewise.llm.tables import read_table
+from gradewise.llm.tables import keep, read_table
 
 SAMPLE_ROWS = 6_000
 _PIECE = 1 << 22
-
-
-COUNTED = {
-    "letters": r"\p{L}",
-    "capitals": r"\p{Lu}",
-    "symbols": r"[#$%&*]{2,}",
-    "shouts": r"!{2,}",
-    "bars": r"\|",
-    "plain": r"(?<!\S)\p{L}+[.,;:?!]?(?!\S)",
-    "echoes": r"(?<!\S)(\S++)(?=\s+\1(?!\S))",
-}
-
-
-def vote_patterns(rows: DataFrame) -> DataFrame:
-    """Add ``pattern`` to rows with ``text``: per labeller 1 for good, 0 for bad, - for no opinion.
-
-    It is null where there are no words.
-    """
-    counted = rows.withColumns({
-        "__words": word_count(F.col("text")),
-        "__distinct": F.size(F.array_distinct(F.split("text", r"[\x20\x09-\x0D]+"))),
-        **{f"__{name}": F.regexp_count("text", F.lit(pattern)) for name, pattern in COUNTED.items()}})
-    words = F.greatest("__words", F.lit(1))
-
-    def few(name: str, bad_from: float, good_to: float, of: Column = words) -> Column:
-        share = F.col(f"__{name}") / of
-        return F.when(share >= bad_from, "0").when(share <= good_to, "1").otherwise("-")
-
-    labellers = [
-        few("symbols", 0.15, 0.02),
-        few("shouts", 0.15, 0.02),
-        few("capitals", 0.4, 0.15, F.greatest("__letters", F.lit(1))),
-        few("bars", 0.15, 0.02),
-        few("echoes", 0.2, 0.05),
-        F.when(F.col("__plain") / words < 0.8, "0").when(F.col("__plain") / words > 0.9, "1").otherwise("-"),
-        F.when(words < 20, "-").when(F.col("__distinct") < 3 * F.sqrt(words), "0").otherwise("1"),
-    ]
-    return counted.select(*rows.columns, F.when(F.col("__words") > 0, F.concat(*labellers)).alias("pattern"))
+_BLANK = re.compile(r"\s")
+_SYMBOLS = re.compile(r"[#$%&*]{2,}")
+_SHOUTS = re.compile(r"!{2,}")
+
+
+@lru_cache(maxsize=200_000)
+def _traits(word: str) -> tuple[int, int, bool]:
+    """Letters, capitals, and whether a word is letters with at most one closing mark."""
+    letters = len(word) if word.isalpha() else sum(map(str.isalpha, word))
+    plain = letters == len(word) or (letters == len(word) - 1 and word[-1] in ".,;:?!" and letters > 0)
+    return letters, 0 if word.islower() else sum(map(str.isupper, word)), plain
+
+
+def _word_blocks(text: str) -> Iterator[list[str]]:
+    """The words of a text, in lists that stay small for very long ones."""
+    at = 0
+    while at < len(text):
+        blank = _BLANK.search(text, at + _PIECE)
+        end = blank.start() if blank else len(text)
+        yield text[at:end].split()
+        at = end
+
+
+def votes(text: str | None) -> str | None:
+    """One character per labeller: 1 for good, 0 for bad, - for no opinion; null without words."""
+    counts: Counter[str] = Counter()
+    echoes, before = 0, None
+    for words in _word_blocks(text or ""):
+        if words:
+            counts.update(words)
+            echoes += (words[0] == before) + sum(map(eq, words, islice(words, 1, None)))
+            before = words[-1]
+    if not counts:
+        return None
+    letters = capitals = plain = 0
+    for word, n in counts.items():
+        found = _traits(word)
+        letters += n * found[0]
+        capitals += n * found[1]
+        plain += n * found[2]
+    words = counts.total()
+
+    def few(n: int, bad_from: float, good_to: float, of: int = words) -> str:
+        return "0" if n >= bad_from * of else "1" if n <= good_to * of else "-"
+
+    return "".join([
+        few(len(_SYMBOLS.findall(text)), 0.15, 0.02),
+        few(len(_SHOUTS.findall(text)), 0.15, 0.02),
+        few(capitals, 0.4, 0.15, max(letters, 1)),
+        few(text.count("|"), 0.15, 0.02),
+        few(echoes, 0.2, 0.05),
+        "0" if plain < 0.8 * words else "1" if plain > 0.9 * words else "-",
+        "-" if words < 20 else "0" if len(counts) < 3 * words ** 0.5 else "1",
+    ])
+
+
+@F.pandas_udf(T.StringType())
+def vote_pattern(texts: pd.Series) -> pd.Series:
+    return texts.map(votes).astype(object)
 
 
 def agreement_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
@@ -117,14 +143,16 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Return per row ``doc_id, weak_label, score, kept``.
 
     ``sample_rows`` bounds the rows that the scorer is fitted on, half of them by each
-    verdict of the weak-label model; that model itself counts every document.
+    verdict of the weak-label model; equal texts are fitted on once.  The weak-label model
+    itself counts every document.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    voted = vote_patterns(rows)
-    counted = voted.filter("pattern is not null").groupBy("pattern").count().toPandas()
+    voted = keep(rows.select(F.xxhash64("text").alias("key"), vote_pattern("text").alias("pattern"))
+                 .filter("pattern is not null"), "votes")
+    counted = voted.groupBy("pattern").count().toPandas()
     if counted.empty:
-        return voted.select("doc_id", F.lit(None).cast("double").alias("weak_label"), F.lit(0.0).alias("score"),
+        return rows.select("doc_id", F.lit(None).cast("double").alias("weak_label"), F.lit(0.0).alias("score"),
                             F.lit(False).alias("kept"))
     table = np.array([["-01".index(c) - 1 for c in p] for p in counted["pattern"]])
     good, _ = agreement_model(table, counted["count"].to_numpy(dtype=float))
@@ -132,9 +160,10 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     per_class = [max(1.0, float(counted["count"][(good >= 0.5) == k].sum())) for k in (False, True)]
     chance = {p: min(1.0, sample_rows / 2 / per_class[g >= 0.5]) for p, g in target.items()}
-    sample = (voted.filter("pattern is not null")
-              .sampleBy("pattern", chance, seed).select("text", "pattern")
-              .mapInArrow(_features, "pattern string, at binary, value binary").limit(2 * sample_rows).toPandas())
+    chosen = voted.sampleBy("pattern", chance, seed).limit(2 * sample_rows).dropDuplicates(["key"])
+    sample = (rows.select("text", F.xxhash64("text").alias("key")).join(F.broadcast(chosen), "key")
+              .dropDuplicates(["key"]).select("text", "pattern")
+              .mapInArrow(_features, "pattern string, at binary, value binary").toPandas())
     examples = [(np.frombuffer(at, np.int32), np.frombuffer(value), np.array([1 - target[p], target[p]]))
                 for p, at, value in sample.itertuples(index=False)]
     model = spark.sparkContext.broadcast(follow_the_leader(examples, 2))
@@ -152,7 +181,7 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         return pd.Series(out, dtype="float64")
 
     labels = F.create_map(*[F.lit(x) for pair in target.items() for x in pair])
-    return (voted.select("doc_id", F.try_element_at(labels, F.coalesce("pattern", F.lit(""))).alias("weak_label"),
+    return (rows.select("doc_id", F.try_element_at(labels, F.coalesce(vote_pattern("text"), F.lit(""))).alias("weak_label"),
                          score("text").alias("score"))
             .withColumn("kept", F.col("score") >= 0.5))
 

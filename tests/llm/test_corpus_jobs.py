@@ -213,6 +213,16 @@ def test_quality_keeps_good_documents(spark, sf_mid):
     assert kept[1] > 0.98 and kept[0] < 0.3
 
 
+def test_votes_of_odd_texts(monkeypatch):
+    assert [quality_labels.votes(t) for t in (None, "", " \t\n")] == [None] * 3
+    assert quality_labels.votes("one") == "111111-"
+    assert quality_labels.votes("BUY BUY BUY !!! $$$ | |") == "--0000-"  # 1, 1, 2 and 3 of 8 words; made up for the test
+    text = prose(9, 200) + " same same\n" + prose(10, 200)
+    whole = quality_labels.votes(text)
+    monkeypatch.setattr(quality_labels, "_PIECE", 7)
+    assert quality_labels.votes(text) == whole == "1111111"
+
+
 def test_token_counts_across_blocks(spark):
     files = {"a": [5, 0, 0, 7, 8, 9, 1, 2, 3, 0, 4], "b": [1, 2, 0], "c": [6, 6, 6, 6, 6, 6, 6, 0]}
     blocks = [(f, i // 3, np.array(ids[i:i + 3], dtype="<u2").tobytes())
