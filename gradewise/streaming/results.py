@@ -1,29 +1,25 @@
 """Streaming ingest of the result log and a rank table maintained as results arrive.
 
-Both read the log with Structured Streaming and clean each row as it comes (typing,
-row-level label recoding, validation against the broadcast paper table).
-
-* Ingest keeps, in the state store, the latest row per ``result_id``
-  (``max_by`` on ``loaded_at``), so corrections replace their originals, repeats change
-  nothing and late older rows never win.  Each micro-batch writes the keys it changed
-  to its own folder of a change log (overwritten on replay, so a restart neither loses
-  nor doubles rows) and its invalid rows to a quarantine log.  The clean table is the
-  change log resolved to the newest batch per key.
-* The rank table keeps, per ``result_id``, what the row currently contributes; a newer
-  delivery emits a retraction of the old contribution and the new one.  Each batch
-  adds its deltas to a small counts table (one version per batch id, so replays are
-  idempotent); the rank table is derived from the latest version.
+Both streams hold no state of their own.  Each micro-batch is reduced to the latest row per
+``result_id``, cleaned like a table and written to its own folder, which a replay
+overwrites, so a restart neither loses nor doubles rows.
+
+* Ingest appends these rows to a change log.  The clean table and the quarantine are the log
+  resolved to the greatest ``loaded_at`` per ``result_id``, in whatever order rows arrived.
+* The rank table joins the ids of a batch to the rows that they had before.  A newer row adds
+  its scores to a counts table and takes back those that it replaces; equal or older rows
+  change nothing.  The rank table is derived from the latest counts.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from gradewise.operators.ingest import CLEAN_COLUMNS, clean_rows
+from gradewise.operators.ingest import CLEAN_COLUMNS, clean_results, latest_per_key
 from gradewise.operators.ranking import rank_from_counts
 from gradewise.sources.tables import MARKS, read_papers, read_table, table_path
 
@@ -45,116 +41,81 @@ def table_source(base_dir: str, name: str = "exam_results") -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def clean_stream(stream: DataFrame, papers: DataFrame) -> DataFrame:
-    """Row-level cleaning of a result stream (no deduplication)."""
-    return clean_rows(stream, papers, with_rules=True)
-
-
-# --------------------------------------------------------------------------- ingest
+def _overwrite(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").parquet(path)
 
-def _latest_per_key(clean: DataFrame) -> DataFrame:
-    cols = CLEAN_COLUMNS + ["failed_rules"]
-    agg = clean.groupBy("result_id").agg(F.max_by(F.struct(*cols), "loaded_at").alias("r"))
-    return agg.select("r.*")
 
+def _start(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], out: str, available_now: bool):
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out}/_checkpoint")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
 
-def _overwrite(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
 
+# --------------------------------------------------------------------------- ingest
 
 def start_ingest(spark: SparkSession, source: str, schema: T.StructType, papers: DataFrame, out: str,
                  max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the upserting ingest stream writing under ``out``; returns the query."""
-    latest = _latest_per_key(clean_stream(result_stream(spark, source, schema, max_files_per_trigger), papers))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("batch", F.lit(batch_id).cast("long"))
-        _overwrite(batch.select(*CLEAN_COLUMNS, "batch"), f"{out}/changes/batch={batch_id}")
-        _overwrite(batch.where(~F.col("valid")).select(*CLEAN_COLUMNS, "failed_rules"),
-                   f"{out}/quarantine/batch={batch_id}")
+        rows = clean_results(batch, papers, with_rules=True)
+        _overwrite(rows.select(*CLEAN_COLUMNS, "failed_rules"), f"{out}/changes/batch={batch_id}")
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(write_batch).option(
-        "checkpointLocation", f"{out}/_checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return _start(result_stream(spark, source, schema, max_files_per_trigger), write_batch, out, available_now)
+
+
+def _current(spark: SparkSession, out: str) -> DataFrame:
+    return latest_per_key(spark.read.parquet(f"{out}/changes"), "result_id", "loaded_at")
 
 
 def read_clean_table(spark: SparkSession, out: str) -> DataFrame:
-    """The clean table: the change log resolved to the newest batch per ``result_id``."""
-    changes = spark.read.parquet(f"{out}/changes")
-    w = Window.partitionBy("result_id").orderBy(F.col("batch").desc())
-    return changes.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*CLEAN_COLUMNS)
+    """The clean table: the latest row per ``result_id`` that has arrived."""
+    return _current(spark, out).select(*CLEAN_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Current rows that are not valid, with the rules they fail."""
+    return _current(spark, out).where(~F.col("valid")).select(*CLEAN_COLUMNS, "failed_rules")
 
 
 # ---------------------------------------------------------------------- rank table
 
-_CONTRIB = T.StructType([
-    T.StructField("exam_code", T.StringType()),
-    T.StructField("measure", T.StringType()),
-    T.StructField("score", T.DoubleType()),
-    T.StructField("delta", T.LongType()),
-])
-_STATE = T.StructType([
-    T.StructField("loaded_at", T.TimestampType()),
-    T.StructField("valid", T.BooleanType()),
-    T.StructField("exam_code", T.StringType()),
-    *[T.StructField(m, T.DoubleType()) for m in RANK_MEASURES],
-])
-
-
-def _contributions(exam_code, values: dict, sign: int) -> list[tuple]:
-    """One row per measure plus a null-measure row that counts the result line itself."""
-    rows = [(exam_code, None, None, sign)]
-    for m in RANK_MEASURES:
-        rows.append((exam_code, m, values[m], sign))
-    return rows
-
-
-def _update_contribution(key, batches, state):
-    """Per result_id: retract the old contribution and add the new one when a newer
-    delivery arrives; equal or older deliveries change nothing."""
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    newest = rows.loc[rows["loaded_at"].idxmax()]
-    out: list[tuple] = []
-    if state.exists:
-        old = state.get
-        if pd.Timestamp(newest["loaded_at"]) <= pd.Timestamp(old[0]):
-            return
-        if old[1]:
-            out += _contributions(old[2], dict(zip(RANK_MEASURES, old[3:])), -1)
-    valid = bool(newest["valid"])
-    vals = {m: (None if pd.isna(newest[m]) else float(newest[m])) for m in RANK_MEASURES}
-    if valid:
-        out += _contributions(newest["exam_code"], vals, 1)
-    state.update((pd.Timestamp(newest["loaded_at"]).to_pydatetime(), valid, newest["exam_code"],
-                  *[vals[m] for m in RANK_MEASURES]))
-    if out:
-        yield pd.DataFrame(out, columns=_CONTRIB.fieldNames())
+def _score_changes(changes: DataFrame) -> DataFrame:
+    """``exam_code, measure, score, count``: scores of the ``new`` rows less those of the ``old``."""
+    sides = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("row")),
+                    F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row")))
+    rows = changes.select(F.explode(sides).alias("side")).select("side.sign", "side.row.*").where("valid")
+    scores = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("score")) for m in RANK_MEASURES])
+    return (rows.select("exam_code", "sign", F.explode(scores).alias("s"))
+            .groupBy("exam_code", "s.measure", "s.score").agg(F.sum("sign").alias("count")))
 
 
 def start_rank_stream(spark: SparkSession, source: str, schema: T.StructType, papers: DataFrame, out: str,
                       max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the stream maintaining score counts under ``out``; returns the query."""
-    clean = clean_stream(result_stream(spark, source, schema, max_files_per_trigger), papers)
-    rows = clean.select("result_id", "loaded_at", "valid", "exam_code",
-                        *[F.col("q_total" if m == "total" else m).alias(m) for m in RANK_MEASURES])
-    deltas = rows.groupBy("result_id").applyInPandasWithState(
-        _update_contribution, _CONTRIB, _STATE, "update", GroupStateTimeout.NoTimeout)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        agg = batch.groupBy("exam_code", "measure", "score").agg(F.sum("delta").alias("count"))
-        prev = _latest_counts(spark, out, before=batch_id)
-        merged = agg if prev is None else prev.unionByName(agg)
-        merged = merged.groupBy("exam_code", "measure", "score").agg(F.sum("count").alias("count"))
+        row = F.struct("loaded_at", "valid", "exam_code",
+                       *[F.col("q_total" if m == "total" else m).alias(m) for m in RANK_MEASURES])
+        new = clean_results(batch, papers).select("result_id", row.alias("new")).persist()
+        counts = _latest_counts(spark, out, before=batch_id)
+        if counts is None:
+            changes = new.withColumn("old", F.lit(None).cast(new.schema["new"].dataType))
+        else:
+            log = spark.read.parquet(f"{out}/changes").where(F.col("batch") < batch_id)
+            old = (log.join(new.select("result_id"), "result_id", "left_semi")
+                   .groupBy("result_id").agg(F.max_by("new", F.col("new.loaded_at")).alias("old")))
+            changes = new.join(old, "result_id", "left").where("old is null or new.loaded_at > old.loaded_at")
+        written = f"{out}/changes/batch={batch_id}"
+        _overwrite(changes, written)
+        new.unpersist()
+        merged = _score_changes(spark.read.parquet(written))
+        if counts is not None:
+            merged = merged.unionByName(counts).groupBy("exam_code", "measure", "score").agg(
+                F.sum("count").alias("count"))
         _overwrite(merged.where(F.col("count") != 0), f"{out}/counts/v={batch_id}")
 
-    writer = deltas.writeStream.outputMode("update").foreachBatch(write_batch).option(
-        "checkpointLocation", f"{out}/_checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return _start(result_stream(spark, source, schema, max_files_per_trigger), write_batch, out, available_now)
 
 
 def _versions(spark: SparkSession, out: str) -> list[int]:

@@ -76,6 +76,5 @@ def test_out_of_order_files_and_restart(spark):
     from gradewise.session import round_doubles
 
     assert_same(round_doubles(S.read_rank_table(spark, out_rank)), base, reports.SCORE_RANK_TABLE_SQL)
-    quarantined = spark.read.parquet(os.path.join(out_ingest, "quarantine")).select("result_id").distinct().count()
     invalid = int(duck(base, with_clean(" SELECT count(*) AS n FROM clean WHERE NOT valid"))["n"][0])
-    assert quarantined >= invalid
+    assert S.read_quarantine(spark, out_ingest).count() == invalid
