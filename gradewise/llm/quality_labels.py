@@ -147,9 +147,9 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     itself counts every document.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    voted = keep(rows.select(F.xxhash64("text").alias("key"), vote_pattern("text").alias("pattern"))
-                 .filter("pattern is not null"), "votes")
+    text = F.col(text_col)
+    rows = keep(docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), vote_pattern(text).alias("pattern")), "votes")
+    voted = rows.filter("pattern is not null")
     counted = voted.groupBy("pattern").count().toPandas()
     if counted.empty:
         return rows.select("doc_id", F.lit(None).cast("double").alias("weak_label"), F.lit(0.0).alias("score"),
@@ -160,10 +160,8 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     per_class = [max(1.0, float(counted["count"][(good >= 0.5) == k].sum())) for k in (False, True)]
     chance = {p: min(1.0, sample_rows / 2 / per_class[g >= 0.5]) for p, g in target.items()}
-    chosen = voted.sampleBy("pattern", chance, seed).limit(2 * sample_rows).dropDuplicates(["key"])
-    sample = (rows.select("text", F.xxhash64("text").alias("key")).join(F.broadcast(chosen), "key")
-              .dropDuplicates(["key"]).select("text", "pattern")
-              .mapInArrow(_features, "pattern string, at binary, value binary").toPandas())
+    sample = (voted.sampleBy("pattern", chance, seed).select("text", "pattern").dropDuplicates(["text"])
+              .mapInArrow(_features, "pattern string, at binary, value binary").limit(2 * sample_rows).toPandas())
     examples = [(np.frombuffer(at, np.int32), np.frombuffer(value), np.array([1 - target[p], target[p]]))
                 for p, at, value in sample.itertuples(index=False)]
     model = spark.sparkContext.broadcast(follow_the_leader(examples, 2))
@@ -181,7 +179,7 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         return pd.Series(out, dtype="float64")
 
     labels = F.create_map(*[F.lit(x) for pair in target.items() for x in pair])
-    return (rows.select("doc_id", F.try_element_at(labels, F.coalesce(vote_pattern("text"), F.lit(""))).alias("weak_label"),
+    return (rows.select("doc_id", F.try_element_at(labels, F.coalesce("pattern", F.lit(""))).alias("weak_label"),
                          score("text").alias("score"))
             .withColumn("kept", F.col("score") >= 0.5))
 
