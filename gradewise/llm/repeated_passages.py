@@ -33,7 +33,7 @@ MIN_BYTES = 400
 ANCHOR_BYTES = 64
 SHARD_STRETCHES = 4096
 _STARTS = 1 << 20
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 1 << 17  # suffix ranks of a block stay in the processor's cache
 _BASE = 0xD6E8FEB86659FD93
 
 
@@ -147,6 +147,10 @@ def shared_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
     active = refine(active, key, np.zeros(n, dtype=np.int64))
     while depth < 256:
+        if depth == 128:  # the last step compares the strings at these places only
+            last = np.zeros(n + MIN_BYTES, dtype=bool)
+            last[starts] = last[starts + MIN_BYTES - 256] = True
+            active = active[last[active]]
         active = refine(active, pairs(active, depth), rank[active])
         depth *= 2
     wanted = starts[np.isin(starts, active)]
