@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewise.functions.recode import recode_column
-from gradewise.session import small_side
 from gradewise.sources.tables import MARKS
 
 CLEAN_COLUMNS = [
@@ -95,7 +94,6 @@ def clean_rows(cur: DataFrame, papers: DataFrame, with_rules: bool = False) -> D
     )
     cur = cur.withColumn("programme", recode_column(F.col("programme")))
     maxima = papers.select("exam_code", *[f"{q}_max" for q in MARKS], "mcq_max")
-    maxima, _ = small_side(maxima)
     joined = cur.join(maxima, "exam_code", "left")
     flagged = rule_flags(joined)
     q_total = F.col("q1") + F.col("q2") + F.col("q3") + F.col("q4") + F.col("q5")

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from gradewise.functions import features as X
 from gradewise.models.scaling import MinMax, OneHotDropFirst, ZScore, l2_normalised
-from gradewise.plans.common import train_set, valid_set
+from gradewise.plans.common import train_part, train_set, valid_once, valid_set
 from gradewise.plans.sql_common import with_clean
-from gradewise.session import round_doubles, small_side, work_dir
+from gradewise.session import round_doubles, work_dir
 from gradewise.sources.tables import MARKS, read_papers
 
 
 def with_paper_maxima(df: DataFrame, papers: DataFrame) -> DataFrame:
-    maxima, _ = small_side(papers.select("exam_code", *[f"{q}_max" for q in MARKS]))
+    maxima = papers.select("exam_code", *[f"{q}_max" for q in MARKS])
     return df.join(maxima, "exam_code", "left")
 
 
@@ -115,8 +115,8 @@ INTERACTION_EXPANSION_SQL = _interaction_sql()
 
 def zscore_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
     """Marks standardised with train means and population sds, for every valid row."""
-    scaler = ZScore(MARKS).fit(train_set(spark, base_dir))
-    df = valid_set(spark, base_dir)
+    df = valid_once(spark, base_dir, "result_id", *MARKS)
+    scaler = ZScore(MARKS).fit(train_part(df))
     return round_doubles(df.select("result_id", *[scaler.column(q).alias(f"z{i}") for i, q in enumerate(MARKS, 1)]))
 
 
@@ -132,8 +132,8 @@ ZSCORE_SCALING_SQL = with_clean(
 
 def minmax_and_l2_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
     """Marks min-max scaled with train minima and maxima, and L2-normalised per row."""
-    mm = MinMax(MARKS).fit(train_set(spark, base_dir))
-    df = valid_set(spark, base_dir)
+    df = valid_once(spark, base_dir, "result_id", *MARKS)
+    mm = MinMax(MARKS).fit(train_part(df))
     l2 = l2_normalised(MARKS)
     return round_doubles(df.select(
         "result_id",
@@ -160,10 +160,11 @@ def mixed_type_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
     Rows holding a level the encoder never saw are left out and counted in a side
     report written under the work folder.
     """
-    train = train_set(spark, base_dir)
+    rows = valid_once(spark, base_dir, "result_id", "gender", "grade", *MARKS)
+    train = train_part(rows)
     scaler = ZScore(MARKS).fit(train)
     onehot = OneHotDropFirst(["gender", "grade"]).fit(train)
-    df = valid_set(spark, base_dir).withColumn("_unseen", onehot.unseen())
+    df = rows.withColumn("_unseen", onehot.unseen())
     report = df.where("_unseen").groupBy("batch_kind").agg(F.count(F.lit(1)).alias("rows"))
     report.write.mode("overwrite").parquet(work_dir(spark, "mixed_type_encoding", "unseen_levels"))
     kept = df.where(~F.col("_unseen"))

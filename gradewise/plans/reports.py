@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewise.operators import histograms, ingest, profile, ranking
-from gradewise.plans.common import clean_table, train_set, valid_set
+from gradewise.plans.common import clean_table, train_part, train_set, valid_once, valid_set
 from gradewise.plans.sql_common import with_clean
-from gradewise.session import round_doubles, run_dir
+from gradewise.session import keep_table, round_doubles, run_dir
 from gradewise.sources.tables import MARKS, read_results, read_table
 
 # ---------------------------------------------------------------- ingest and quarantine
@@ -241,10 +241,11 @@ def _probes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def percentile_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standing of each probe score within its paper (or all papers) for its measure."""
-    long = _long_measures(valid_set(spark, base_dir), ["exam_code"], RANK_MEASURES)
-    table = ranking.score_rank_table(long, "exam_code").select(
+    long = _long_measures(
+        valid_once(spark, base_dir, "exam_code", *MARKS, "mcq", "q_total"), ["exam_code"], RANK_MEASURES)
+    table = keep_table(ranking.score_rank_table(long, "exam_code").select(
         "exam_code", "measure", "score", "count", "cum_count", "cum_pct", "rank", "percentile"
-    )
+    ), "rank-table")
     hit = ranking.asof_lookup(_probes(spark, base_dir), table, ["exam_code", "measure"], "score", "score")
     matched = F.col("t_score").isNotNull()
     return round_doubles(hit.select(
@@ -271,7 +272,7 @@ PERCENTILE_LOOKUP_SQL = with_clean(
 
 def class_percentile_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standing of each probe score within every class of the train set."""
-    train = train_set(spark, base_dir)
+    train = train_part(valid_once(spark, base_dir, "programme", *MARKS, "mcq", "q_total"))
     long = _long_measures(train, ["programme"], RANK_MEASURES)
     table = ranking.class_rank_table(long, "programme").select(
         "measure", "programme", "score", "cum_count", "class_size", "cum_share", "percentile"
@@ -312,7 +313,7 @@ CLASS_PERCENTILE_LOOKUP_SQL = with_clean(
 
 def stack_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per measure and score, each class's count and the count of classes before it."""
-    train = train_set(spark, base_dir)
+    train = train_part(valid_once(spark, base_dir, "programme", *MARKS, "mcq", "q_total"))
     long = _long_measures(train, ["programme"], MARKS + ["total"])
     return histograms.stack_offsets(long, "programme", histograms.class_list(train))
 
@@ -334,7 +335,7 @@ STACK_OFFSETS_SQL = with_clean(
 
 def score_class_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Zero-filled counts and class shares of each score value for every mark measure."""
-    train = train_set(spark, base_dir)
+    train = train_part(valid_once(spark, base_dir, "programme", *MARKS, "mcq", "q_total"))
     long = _long_measures(train, ["programme"], MARKS + ["mcq"])
     return round_doubles(histograms.score_class_counts(long, "programme", histograms.class_list(train)))
 
@@ -355,7 +356,8 @@ SCORE_CLASS_DISTRIBUTION_SQL = with_clean(
 
 def equal_width_histogram(spark: SparkSession, base_dir: str, bins: int = 20) -> DataFrame:
     """Equal-width histogram per measure and class (and over all classes)."""
-    long = _long_measures(train_set(spark, base_dir), ["programme"], MARKS + ["total"])
+    train = train_part(valid_once(spark, base_dir, "programme", *MARKS, "q_total"))
+    long = _long_measures(train, ["programme"], MARKS + ["total"])
     return round_doubles(histograms.equal_width_histogram(long, "programme", bins))
 
 
@@ -388,7 +390,8 @@ EQUAL_WIDTH_HISTOGRAM_SQL = equal_width_histogram_sql(20)
 
 def box_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts per class and measure of the train set."""
-    long = _long_measures(train_set(spark, base_dir), ["programme"], MARKS + ["total"])
+    train = train_part(valid_once(spark, base_dir, "programme", *MARKS, "q_total"))
+    long = _long_measures(train, ["programme"], MARKS + ["total"])
     return round_doubles(histograms.box_statistics(long, "programme"))
 
 

@@ -58,16 +58,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def small_side(df: DataFrame, max_rows: int = 200_000) -> tuple[DataFrame, bool]:
-    """Return ``(df, True)`` with a broadcast hint when ``df`` has at most ``max_rows`` rows.
+def keep_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table in the shared work folder and return it read back.
 
-    The check is a bounded count (``limit(max_rows + 1)``), so it never scans more than
-    needed.  Larger inputs come back unhinted and are joined by shuffle instead.
+    Steps that use it several times then run its plan once and read only the columns they
+    need, and Spark knows its size in bytes: a join broadcasts it only below
+    ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(df), True
-    return df, False
+    path = run_dir(df.sparkSession, "tables", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def round_doubles(df: DataFrame, digits: int = 9) -> DataFrame:
