@@ -18,12 +18,14 @@ def work_path(spark: SparkSession, name: str) -> str:
     return work_dir(spark, "llm", f"{name}-{uuid.uuid4().hex}")
 
 
-def keep(df: DataFrame, name: str) -> DataFrame:
+def keep(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` as a table in the shared work folder and return it read back.
 
+    ``options`` go to the Parquet writer.
+
     This cuts the lineage: a lost executor reruns a task on the written table, not the
     steps before it.  The table stays, as later plans read it.
     """
     path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

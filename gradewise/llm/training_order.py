@@ -12,7 +12,6 @@ sequences.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,12 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gradewise.llm.flat_files import list_files, with_content
 from gradewise.llm.shingles import mix
-from gradewise.llm.tables import keep, read_table
+from gradewise.llm.tables import keep, read_table, work_path
 from gradewise.llm.tokens import read_vocabulary, word_tokenizer
 
 SEQUENCE_LENGTH = 2048
 SHARD_SEQUENCES = 4096
+READ_SEQUENCES = 16
 ROUNDS = 6
 
 
@@ -89,8 +90,8 @@ def token_sequences(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", te
         cut, "part long, row long, first_doc long, tokens binary")
 
 
-def in_training_order(sequences: DataFrame, key: int = 7, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
-    """Deal written ``sequences`` to shards and sort each: adds ``slot, shard, place``."""
+def placed(sequences: DataFrame, key: int = 7, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
+    """Give written ``sequences`` their places: ``slot, shard, place`` instead of ``part, row``."""
     parts = sequences.groupBy("part").count()
     starts = parts.withColumn("start", F.sum("count").over(Window.orderBy("part")) - F.col("count")).drop("count")
     n = sequences.count()
@@ -99,12 +100,17 @@ def in_training_order(sequences: DataFrame, key: int = 7, shard_sequences: int =
     def slot(index: pd.Series) -> pd.Series:
         return pd.Series(permuted(index.to_numpy(), n, key))
 
-    shards = max(1, -(-n // shard_sequences))
     return (sequences.join(F.broadcast(starts), "part")  # one row per input task
             .withColumn("slot", slot(F.col("start") + F.col("row")))
             .withColumn("shard", F.expr(f"cast(slot div {shard_sequences} as int)"))
             .withColumn("place", F.expr(f"slot % {shard_sequences}"))
-            .drop("start", "part", "row")
+            .drop("start", "part", "row"))
+
+
+def in_training_order(sequences: DataFrame, key: int = 7, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
+    """Deal written ``sequences`` to shards and sort each: adds ``slot, shard, place``."""
+    shards = max(1, -(-sequences.count() // shard_sequences))
+    return (placed(sequences, key, shard_sequences)
             .repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "slot"))
 
 
@@ -117,12 +123,31 @@ def write_shards(ordered: DataFrame, path: str) -> None:
      .write.partitionBy("shard").option("lineSep", "\0\0").text(path))
 
 
-def shuffled_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents as token sequences in training order, shard by shard."""
-    sequences = keep(token_sequences(read_table(spark, base_dir, "documents"), read_vocabulary()), "sequences")
+def read_shards(places: DataFrame, path: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """Add ``tokens`` from the shards under ``path`` to rows that have ``slot, shard, place``.
 
-    @F.pandas_udf("long")
-    def checksum(tokens: pd.Series) -> pd.Series:
-        return tokens.map(zlib.crc32).astype("int64")
+    ``places`` has a row for every sequence.  Rows come back shard by shard, in order.
+    """
+    spark, stride = places.sparkSession, 2 * (length + 1)
+    names = [c for c in places.columns if c not in ("shard", "tokens")]
+    files = list_files(spark, path).select(
+        "file", F.regexp_extract("file", r"/shard=(\d+)/[^/]*$", 1).cast("int").alias("shard"))
+    runs = (places.groupBy("shard", F.expr(f"place div {READ_SEQUENCES}").alias("run"))
+            .agg(F.sort_array(F.collect_list(F.struct("place", *[c for c in names if c != "place"]))).alias("rows"))
+            .join(F.broadcast(files), "shard")  # one row per shard
+            .withColumn("start", F.col("run") * READ_SEQUENCES * stride)
+            .withColumn("size", F.size("rows").cast("long") * stride)
+            .repartitionById(max(1, files.count()), F.col("shard")).sortWithinPartitions("shard", "run"))
+    return (with_content(runs, path).select("shard", "content", F.posexplode("rows").alias("i", "row"))
+            .select(*[F.col(f"row.{c}") for c in names], "shard",
+                    F.expr(f"substring(content, i * {stride} + 1, {2 * length})").alias("tokens")))
 
-    return in_training_order(sequences).withColumn("tokens_crc32", checksum("tokens"))
+
+def shuffled_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all documents as shards of token sequences in training order; return what these hold."""
+    sequences = keep(token_sequences(read_table(spark, base_dir, "documents"), read_vocabulary()), "sequences",
+                     compression="zstd")
+    shards = work_path(spark, "training-shards")
+    write_shards(in_training_order(sequences), shards)
+    return read_shards(placed(sequences.drop("tokens")), shards).select(
+        "first_doc", "tokens", "slot", "shard", "place", F.crc32("tokens").alias("tokens_crc32"))

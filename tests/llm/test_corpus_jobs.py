@@ -250,6 +250,22 @@ def test_training_order_is_a_permutation_and_reads_back(spark, odd):
         assert files[r.shard][r.place * 130:r.place * 130 + 128] == bytes(r.tokens)
 
 
+def test_shuffled_sequences_are_those_in_the_written_shards(spark, odd, tmp_path, monkeypatch):
+    odd.write.parquet(f"{tmp_path}/documents.parquet")
+    written = []
+    write = training_order.write_shards
+    monkeypatch.setattr(training_order, "write_shards", lambda rows, path: written.append((rows, path)) or write(rows, path))
+    got = training_order.shuffled_sequences(spark, str(tmp_path)).collect()
+    (ordered, path), = written
+    assert [r.slot for r in got] == list(range(len(got))) and len(got) > 16
+    content = b"".join(bytes(r.content) for r in spark.read.format("binaryFile").load(f"{path}/*").collect())
+    assert content == b"".join(bytes(r.tokens) + b"\0\0" for r in got)
+    assert [(r.first_doc, bytes(r.tokens), r.tokens_crc32) for r in got] == [
+        (r.first_doc, bytes(r.tokens), zlib.crc32(r.tokens)) for r in ordered.collect()]
+    odd.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
+    assert training_order.shuffled_sequences(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_empty_tables(spark, empty):
     assert exact_dedup.drop_duplicates(empty).count() == 0
     assert shingle_join.similar_documents(empty).count() == 0
