@@ -138,17 +138,23 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def apply_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-              **options) -> DataFrame:
-    """Return ``docs`` as the mix takes them: each row as often as the share of it taken, rounded.
+              seed: int = 17, **options) -> DataFrame:
+    """Return ``docs`` as the mix takes them: each row as often as the share of it taken.
 
-    Rows that repeat an id share what the mix takes of that id.
+    A share is its whole part in copies, and one more for as many rows as its fraction says,
+    chosen by a seeded hash.  So sources meet their targets on average, whatever the length
+    of their documents.  Rows that repeat an id share what the mix takes of that id.
     """
     names = docs.columns
-    times = keep(mix_sources(docs, id_col, text_col, source_col, **options).groupBy(F.col("doc_id").alias("__id"))
-                 .agg(F.expr("cast(round(sum(taken) / greatest(sum(size), 1)) as int)").alias("__times"))
-                 .filter("__times > 0"), "document-repeats")
-    return (docs.join(times, F.col(id_col).eqNullSafe(F.col("__id")))
-            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__times"))))
+    shares = keep(mix_sources(docs, id_col, text_col, source_col, seed=seed, **options)
+                  .groupBy(F.col("doc_id").alias("__id"))
+                  .agg(F.expr("sum(taken) / greatest(sum(size), 1)").alias("__share"))
+                  .filter("__share > 0"), "document-shares")
+    chance = F.pmod(F.xxhash64(F.lit(seed), F.lit("copies"), F.col(id_col), F.col(text_col)), F.lit(1 << 40)) / (1 << 40)
+    return (docs.join(shares, F.col(id_col).eqNullSafe(F.col("__id")))
+            .withColumn("__times", F.floor("__share") + (chance < F.col("__share") % 1).cast("int"))
+            .filter("__times > 0")
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__times"))))
             .select(*[F.col(f"`{c}`") for c in names]))
 
 

@@ -133,6 +133,13 @@ def test_mix_meets_targets(odd):
     assert source_mixing.apply_mix(odd).columns == odd.columns
 
 
+def test_long_documents_survive_at_the_rate_of_their_source(spark, monkeypatch):
+    monkeypatch.setattr(source_mixing, "MIN_SHARD_WORDS", 100)  # so a document fills most of its shard
+    docs = spark.range(600).selectExpr("id as doc_id", "repeat('word ', 1000) as text", "if(id < 300, 'a', 'b') as source")
+    got = {r.source: r["count"] for r in source_mixing.apply_mix(docs, weights=(1, 5)).groupBy("source").count().collect()}
+    assert got["a"] == pytest.approx(100, abs=25) and got["b"] == pytest.approx(500, abs=25)
+
+
 def test_word_tokenizer_equals_the_library():
     tokenizer = word_tokenizer(read_vocabulary())
     texts = [r[1] for r in odd_rows()] + ["o'reilly's (a),b...  x y ,́z", "A'LL 12,5 İx", "l’été,"]
