@@ -34,8 +34,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of the documents with their places in training sequences."""
-    return sequence_packing.pack_documents(docs)
+    """Token ids of the documents, in pieces with their places in training sequences."""
+    return sequence_packing.pack_documents(docs, with_ids=True)
 
 
 STAGES = [

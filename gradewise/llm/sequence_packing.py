@@ -157,11 +157,11 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     return ranked.withColumn("place", find("length", "rank")).select(*pieces.columns, "place.*")
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, **columns) -> DataFrame:
-    """Tokenise, cut and pack ``docs``; one row per piece with its sequence and offset."""
-    return pack(keep(token_pieces(docs, read_vocabulary(tokenizer_dir), **columns), "token-pieces"))
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True, **columns) -> DataFrame:
+    """Tokenise, cut and pack ``docs``; one row per piece with its sequence, offset and 32-bit ``ids``."""
+    return pack(keep(token_pieces(docs, read_vocabulary(tokenizer_dir), with_ids=with_ids, **columns), "token-pieces"))
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents packed into as few sequences of 2048 tokens as best fit finds."""
-    return pack_documents(read_table(spark, base_dir, "documents"))
+    """Where all documents go in as few sequences of 2048 tokens as best fit finds, without the ids."""
+    return pack_documents(read_table(spark, base_dir, "documents"), with_ids=False)

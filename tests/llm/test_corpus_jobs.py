@@ -157,6 +157,20 @@ def test_packing_is_gapless_and_tight(odd):
     assert next(r for r in rows if r.doc_id == 1).ids_crc32 == zlib.crc32(bytes(4))
 
 
+def test_last_stage_gives_back_the_tokens(spark, odd):
+    sequences: dict[int, bytes] = {}
+    pieces = sorted(corpus_pipeline.STAGES[-1][1](spark, odd, "").collect(), key=lambda r: (r.sequence_id, r.offset))
+    for r in pieces:
+        sequences[r.sequence_id] = sequences.get(r.sequence_id, b"") + bytes(r.ids)
+    got: dict[int, bytes] = {}
+    for r in sorted(pieces, key=lambda r: (r.doc_id, r.start)):
+        got[r.doc_id] = got.get(r.doc_id, b"") + sequences[r.sequence_id][4 * r.offset:4 * (r.offset + r.length)]
+    rows = Counter(r[0] for r in odd_rows())
+    texts = {r[0]: r[1] for r in odd_rows() if rows[r[0]] == 1}
+    for doc_id, ids in zip(texts, word_tokenizer(read_vocabulary()).encode(pa.array(texts.values()))):
+        assert np.frombuffer(got[doc_id], "<u4").tolist() == [*ids.tolist(), 0]
+
+
 def test_plan_fills_exact_complements():
     counts = {10: 2, 6: 1, 4: 1, 5: 2, 1: 2}  # 10+6, 10+5+1 and the rest
     plan = sequence_packing.plan_packing(counts, 16).tolist()
