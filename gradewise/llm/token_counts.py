@@ -18,22 +18,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gradewise.llm.flat_files import list_files, with_content
 from gradewise.llm.tables import keep
 
 BLOCK_TOKENS = 1 << 19
+TASK_BLOCKS = 64
 SEPARATOR = 0
 
 
 def read_token_blocks(spark: SparkSession, path: str, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """The files under ``path`` as blocks: ``file, block, content``.
 
-    Spark's binary source reads a file at a time, so a file may have 2 GB at most.
+    The blocks of all files are spread over the tasks, and a task reads its own ones only.
     """
     size = 2 * block_tokens
-    return (spark.read.format("binaryFile").load(path).filter("length > 0")
-            .select(F.col("path").alias("file"), "content",
-                    F.explode(F.expr(f"sequence(0L, (length - 1) div {size})")).alias("block"))
-            .withColumn("content", F.expr(f"substring(content, cast(block * {size} + 1 as int), {size})")))
+    blocks = list_files(spark, path).select(
+        "file", F.explode(F.expr(f"sequence(0L, (length - 1) div {size})")).alias("block"))
+    n = blocks.count()
+    tasks = max(1, -(-n // TASK_BLOCKS), min(n, spark.sparkContext.defaultParallelism))
+    dealt = (blocks.repartition(tasks).sortWithinPartitions("file", "block")
+             .withColumns({"start": F.col("block") * size, "size": F.lit(size)}))
+    return with_content(dealt, path).select("file", "block", "content")
 
 
 def _scan(separator: int, block_tokens: int):

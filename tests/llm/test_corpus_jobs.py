@@ -255,6 +255,21 @@ def test_token_counts_across_blocks(spark):
         ("b", 0, 0, 2, True), ("c", 0, 0, 7, True)]
 
 
+def test_blocks_of_flat_files(spark, tmp_path):
+    (tmp_path / "a b%20").write_bytes(np.array([5, 0, 0, 7, 8, 9, 1, 2, 3, 0, 4], dtype="<u2").tobytes())
+    (tmp_path / "empty").touch()
+    got = token_counts.count_tokens(token_counts.read_token_blocks(spark, str(tmp_path), 3), block_tokens=3)
+    assert sorted(tuple(r)[1:] for r in got.collect()) == [(0, 0, 1, True), (1, 2, 0, True), (2, 3, 6, True), (3, 10, 1, False)]
+
+
+def test_a_file_over_2_gb_is_read_by_many_tasks(spark, tmp_path):
+    with open(tmp_path / "large", "wb") as file:
+        file.truncate((1 << 31) + 10)  # takes no room on disk
+    got = token_counts.read_token_blocks(spark, str(tmp_path)).groupBy(F.spark_partition_id()).agg(
+        F.sum(F.length("content")).alias("size")).collect()
+    assert sum(r.size for r in got) == (1 << 31) + 10 and max(r.size for r in got) < 1 << 28
+
+
 def test_training_order_is_a_permutation_and_reads_back(spark, odd):
     for n in (1, 2, 3, 17, 1000):
         assert sorted(training_order.permuted(np.arange(n), n, 5)) == list(range(n))
