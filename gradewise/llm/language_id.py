@@ -207,12 +207,12 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
         *[F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "lang_score")], "__found.*")
 
 
-def drop_undetermined(docs: DataFrame, model: LanguageModel, text_col: str = "text",
-                      min_score: float = 0.5) -> DataFrame:
-    """Return the rows of ``docs`` whose language is known with at least ``min_score``."""
-    found = _predicted(docs, model, text_col).filter(
-        (F.col("__found.lang_pred") != UNDETERMINED) & (F.col("__found.lang_score") >= min_score))
-    return found.drop("__found")
+def drop_undetermined(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """Return the rows of ``docs`` that have a language.
+
+    A low score is no reason to drop a row: texts of a few words have one, though clean.
+    """
+    return _predicted(docs, model, text_col).filter(F.col("__found.lang_pred") != UNDETERMINED).drop("__found")
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

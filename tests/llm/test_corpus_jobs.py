@@ -228,6 +228,12 @@ def test_language_is_right_on_held_out_documents(spark, sf_mid):
     assert got.filter("held_out").agg(F.avg(F.expr("cast(lang = lang_pred as int)"))).first()[0] > 0.97
 
 
+def test_texts_with_a_low_score_stay(spark):
+    unsure = language_id.LanguageModel(["aa", "bb", "cc"], np.ones(1 << 14), np.zeros((1 << 14, 3)), np.zeros(3), 1.0)
+    docs = spark.createDataFrame([(1, "Re."), (2, "12 !"), (3, None)], "doc_id long, text string")
+    assert [r.doc_id for r in language_id.drop_undetermined(docs, unsure).collect()] == [1]
+
+
 def test_quality_keeps_good_documents(spark, sf_mid):
     got = quality_labels.document_quality(spark, sf_mid).join(read_table(spark, sf_mid, "labels"), "doc_id")
     kept = {r.quality: r.kept for r in got.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
