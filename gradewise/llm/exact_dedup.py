@@ -25,7 +25,7 @@ def _text(text_col: str) -> Column:
 
 def full_hashes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 hash_unique: bool = False) -> DataFrame:
-    """Return ``doc_id, text_sha256`` per row; the hash is null where no copy can exist.
+    """Return ``doc_id, text_sha256, shared`` per row; where ``shared`` is false no copy can exist, and the hash is null.
 
     ``hash_unique`` fills in the hash of those texts too, for callers that store digests.
     """
@@ -37,14 +37,15 @@ def full_hashes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   .select("n_bytes", "prefix_hash", F.lit(True).alias("shared")), "shared-prefixes")
     digest = F.sha2("text", 256)
     return (rows.join(shared, ["n_bytes", "prefix_hash"], "left")
-            .select("doc_id", (digest if hash_unique else F.when(F.col("shared"), digest)).alias("text_sha256")))
+            .select("doc_id", (digest if hash_unique else F.when(F.col("shared"), digest)).alias("text_sha256"),
+                    F.coalesce("shared", F.lit(False)).alias("shared")))
 
 
 def find_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     hash_unique: bool = False) -> DataFrame:
     """Return per row ``doc_id, keep_id, group_size, kept, text_sha256``."""
     hashes = keep(full_hashes(docs, id_col, text_col, hash_unique), "text-hashes")
-    groups = keep(hashes.filter("text_sha256 is not null").groupBy("text_sha256")
+    groups = keep(hashes.filter("shared").groupBy("text_sha256")
                   .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
                   .filter("group_size > 1"), "duplicate-groups")
     return hashes.join(groups, "text_sha256", "left").select(

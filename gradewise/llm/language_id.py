@@ -210,8 +210,11 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
 def drop_undetermined(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Return the rows of ``docs`` that have a language.
 
-    A low score is no reason to drop a row: texts of a few words have one, though clean.
+    A low score is no reason to drop a row: texts of a few words have one, though clean.  Where
+    no label taught the model any language, every text with a letter stays.
     """
+    if not model.labels:
+        return docs.filter(F.col(text_col).rlike(r"\p{L}"))
     return _predicted(docs, model, text_col).filter(F.col("__found.lang_pred") != UNDETERMINED).drop("__found")
 
 

@@ -256,5 +256,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How much of every document repeats elsewhere, and a digest of what is left."""
-    return remove_repeats(read_table(spark, base_dir, "documents")).drop("kept")
+    """How much of every document repeats elsewhere, with the text that is left and a digest of its bytes.
+
+    Where a cut goes through a character, ``text`` has a replacement character for its rest.
+    """
+    return remove_repeats(read_table(spark, base_dir, "documents")).withColumn(
+        "text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")

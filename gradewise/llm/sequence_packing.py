@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradewise.llm.tables import keep, read_table
-from gradewise.llm.tokens import read_vocabulary, word_tokenizer
+from gradewise.llm.tokens import encoded, read_vocabulary
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 0
@@ -35,23 +35,20 @@ def token_pieces(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(shared.value)
-        for batch in batches:
-            for low in range(0, batch.num_rows, 1000):
-                part = batch.slice(low, 1000)
-                rows: dict[str, list] = {c: [] for c in ("row", "piece", "start", "length", "ids_crc32", "ids")}
-                for i, ids in enumerate(tokenizer.encode(part.column("text"))):
-                    ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
-                    for piece, start in enumerate(range(0, len(ids), length)):
-                        own = ids[start:start + length].tobytes()
-                        for name, value in zip(rows, (i, piece, start, len(own) // 4, zlib.crc32(own), own)):
-                            rows[name].append(value)
-                columns = [part.column("doc_id").take(pa.array(rows["row"], pa.int64())), pa.array(rows["piece"], pa.int32()),
-                           *(pa.array(rows[c], pa.int64()) for c in ("start", "length", "ids_crc32"))]
-                names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-                if with_ids:
-                    columns, names = [*columns, pa.array(rows["ids"], pa.binary())], [*names, "ids"]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+        for part, texts in encoded(batches, shared.value):
+            rows: dict[str, list] = {c: [] for c in ("row", "piece", "start", "length", "ids_crc32", "ids")}
+            for i, ids in enumerate(texts):
+                ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
+                for piece, start in enumerate(range(0, len(ids), length)):
+                    own = ids[start:start + length].tobytes()
+                    for name, value in zip(rows, (i, piece, start, len(own) // 4, zlib.crc32(own), own)):
+                        rows[name].append(value)
+            columns = [part.column("doc_id").take(pa.array(rows["row"], pa.int64())), pa.array(rows["piece"], pa.int32()),
+                       *(pa.array(rows[c], pa.int64()) for c in ("start", "length", "ids_crc32"))]
+            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+            if with_ids:
+                columns, names = [*columns, pa.array(rows["ids"], pa.binary())], [*names, "ids"]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()

@@ -7,6 +7,7 @@ distinct word is encoded once per Python worker and texts are put together from
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -15,8 +16,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
-_MAX_WORDS = 400_000
-_SLICE_BYTES = 4 << 20
+WORD_TABLE_BYTES = 64 << 20  # at most, per Python worker
+SLICE_ROWS, SLICE_BYTES = 1000, 1 << 20
+_WORD_BYTES = 150  # of Python and its table for each word, besides its letters
 
 
 def read_vocabulary(tokenizer_dir: str | None = None, name: str = VOCABULARY) -> str:
@@ -25,6 +27,17 @@ def read_vocabulary(tokenizer_dir: str | None = None, name: str = VOCABULARY) ->
         return file.read()
 
 
+def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Starts and numbers of rows of slices that hold about a megabyte, or one longer text."""
+    ends = pc.binary_length(texts).fill_null(0).to_numpy().cumsum(dtype=np.int64)
+    at = 0
+    while at < len(texts):
+        before = ends[at - 1] if at else 0
+        n = min(max(1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")) - at), SLICE_ROWS)
+        yield at, min(n, len(texts) - at)
+        at += n
+
+
 class WordTokenizer:
     """Encodes batches of texts exactly as the library does, one distinct word at a time."""
 
@@ -36,6 +49,7 @@ class WordTokenizer:
 
     def _clear(self) -> None:
         self.known: dict[str, int] = {}
+        self.letters = 0
         self.ids = np.zeros(1 << 16, dtype=np.uint32)
         self.ends = np.zeros(1 << 16, dtype=np.int64)
 
@@ -54,14 +68,16 @@ class WordTokenizer:
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # The vocabulary's own pattern cuts between a letter or digit and punctuation, so a blank changes nothing.
-        spaced = pc.replace_substring_regex(pc.ascii_lower(texts), r"([\pL\pN])([!-/:-@\[-`{-~])", r"\1 \2")
+        # Only behind a dotted capital I it doesn't cut, as its lower case ends in a combining dot.
+        spaced = pc.replace_substring_regex(pc.ascii_lower(texts), r"([^\PL\x{130}]|\pN)([!-/:-@\[-`{-~])", r"\1 \2")
         words = pc.ascii_split_whitespace(spaced)
         found = words.flatten().dictionary_encode()
         distinct = found.dictionary.to_pylist()
-        if len(self.known) + len(distinct) > _MAX_WORDS:
+        if len(self.known) * _WORD_BYTES + self.letters > WORD_TABLE_BYTES:
             self._clear()
         if new := [w for w in distinct if w not in self.known]:
             self._learn(new)
+            self.letters += sum(map(len, new))
         at = np.fromiter((self.known[w] for w in distinct), np.int64, len(distinct))
         at = at[found.indices.to_numpy()] if len(distinct) else at
         starts = self.ends[at]
@@ -78,14 +94,10 @@ class WordTokenizer:
         apart = np.zeros(len(texts), dtype=bool)
         for content in self.special:  # the library finds these before it cuts words
             apart |= pc.match_substring(texts, content).to_numpy(zero_copy_only=False)
-        sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
         out: list[np.ndarray] = []
-        at = 0
-        while at < len(texts):
-            n = max(1, int(np.searchsorted(sizes[at:].cumsum(), _SLICE_BYTES)))
+        for at, n in _slices(texts):
             ids, counts = self._encode(texts.slice(at, n))
             out += np.split(ids, counts.cumsum()[:-1])
-            at += n
         for i in np.flatnonzero(apart):
             out[i] = np.array(self.tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False).ids, np.uint32)
         return out
@@ -95,3 +107,17 @@ class WordTokenizer:
 def word_tokenizer(vocabulary: str) -> WordTokenizer:
     """One tokenizer per Python worker, which keeps the words that it has met."""
     return WordTokenizer(vocabulary)
+
+
+def encoded(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Small slices of ``batches``, each with the token ids of its column ``text``.
+
+    At the end of a task, memory that Arrow holds without use goes back to the machine, as
+    idle workers would keep it.
+    """
+    tokenizer = word_tokenizer(vocabulary)
+    for batch in batches:
+        for at, n in _slices(batch.column("text")):
+            part = batch.slice(at, n)
+            yield part, tokenizer.encode(part.column("text"))
+    pa.default_memory_pool().release_unused()

@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from gradewise.llm.flat_files import list_files, with_content
 from gradewise.llm.shingles import mix
 from gradewise.llm.tables import keep, read_table, work_path
-from gradewise.llm.tokens import read_vocabulary, word_tokenizer
+from gradewise.llm.tokens import encoded, read_vocabulary
 
 SEQUENCE_LENGTH = 2048
-SHARD_SEQUENCES = 4096
+SHARD_SEQUENCES = 4096  # 16 MB of ids
+MOST_SHARDS = 10_000
 READ_SEQUENCES = 16
 ROUNDS = 6
 
@@ -49,6 +50,11 @@ def permuted(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def shard_size(sequences: int) -> int:
+    """Sequences per shard: a small number, until that makes too many files."""
+    return max(SHARD_SEQUENCES, -(-sequences // MOST_SHARDS))
+
+
 def token_sequences(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
                     length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Documents end to end, cut at ``length``: ``part, row, first_doc, tokens`` (16-bit ids).
@@ -71,17 +77,15 @@ def token_sequences(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", te
                  pa.array([ids[i * length:(i + 1) * length].tobytes() for i in range(n)], pa.binary())],
                 names=["part", "row", "first_doc", "tokens"])
 
-        for batch in batches:
-            for low in range(0, batch.num_rows, 1000):
-                some = batch.slice(low, 1000)
-                found = [np.append(ids + 1, 0) for ids in word_tokenizer(shared.value).encode(some.column("text"))]
-                names = some.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy()
-                ids = np.concatenate([rest, *found]).astype("<u2")
-                owner = np.concatenate([rest_docs, np.repeat(names, [len(x) for x in found])])
-                whole = len(ids) - len(ids) % length
-                yield table(ids[:whole], owner[:whole])
-                row += whole // length
-                rest, rest_docs = ids[whole:], owner[whole:]
+        for some, texts in encoded(batches, shared.value):
+            found = [np.append(ids + 1, 0) for ids in texts]
+            names = some.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy()
+            ids = np.concatenate([rest, *found]).astype("<u2")
+            owner = np.concatenate([rest_docs, np.repeat(names, [len(x) for x in found])])
+            whole = len(ids) - len(ids) % length
+            yield table(ids[:whole], owner[:whole])
+            row += whole // length
+            rest, rest_docs = ids[whole:], owner[whole:]
         if len(rest):
             fill = length - len(rest)
             yield table(np.pad(rest, (0, fill)), np.pad(rest_docs, (0, fill)))
@@ -90,11 +94,12 @@ def token_sequences(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", te
         cut, "part long, row long, first_doc long, tokens binary")
 
 
-def placed(sequences: DataFrame, key: int = 7, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
+def placed(sequences: DataFrame, key: int = 7, shard_sequences: int | None = None) -> DataFrame:
     """Give written ``sequences`` their places: ``slot, shard, place`` instead of ``part, row``."""
     parts = sequences.groupBy("part").count()
     starts = parts.withColumn("start", F.sum("count").over(Window.orderBy("part")) - F.col("count")).drop("count")
     n = sequences.count()
+    size = shard_sequences or shard_size(n)
 
     @F.pandas_udf("long")
     def slot(index: pd.Series) -> pd.Series:
@@ -102,14 +107,15 @@ def placed(sequences: DataFrame, key: int = 7, shard_sequences: int = SHARD_SEQU
 
     return (sequences.join(F.broadcast(starts), "part")  # one row per input task
             .withColumn("slot", slot(F.col("start") + F.col("row")))
-            .withColumn("shard", F.expr(f"cast(slot div {shard_sequences} as int)"))
-            .withColumn("place", F.expr(f"slot % {shard_sequences}"))
+            .withColumn("shard", F.expr(f"cast(slot div {size} as int)"))
+            .withColumn("place", F.expr(f"slot % {size}"))
             .drop("start", "part", "row"))
 
 
-def in_training_order(sequences: DataFrame, key: int = 7, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
+def in_training_order(sequences: DataFrame, key: int = 7, shard_sequences: int | None = None) -> DataFrame:
     """Deal written ``sequences`` to shards and sort each: adds ``slot, shard, place``."""
-    shards = max(1, -(-sequences.count() // shard_sequences))
+    n = sequences.count()
+    shards = max(1, -(-n // (shard_sequences or shard_size(n))))
     return (placed(sequences, key, shard_sequences)
             .repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "slot"))
 

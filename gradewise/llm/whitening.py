@@ -125,7 +125,7 @@ def fit(vectors: DataFrame, components: int = 16) -> Whitening | None:
     found = np.zeros(len(values) ** 2)
     for r in sums_of:
         found[r["at"]] = r["total"] / n
-    error = np.abs(found.reshape(len(values), -1) - np.eye(len(values))).max(initial=0)
+    error = np.abs(found.reshape(len(values), len(values)) - np.eye(len(values))).max(initial=0)
     return Whitening(n, sums, values, axes, values / max(np.trace(matrix), np.finfo(float).tiny), float(error))
 
 

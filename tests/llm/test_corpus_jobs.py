@@ -147,6 +147,15 @@ def test_word_tokenizer_equals_the_library():
         assert ids.tolist() == tokenizer.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_word_tokenizer_on_random_strings():
+    tokenizer = word_tokenizer(read_vocabulary())
+    rng = random.Random(8)
+    parts = ["İ", "i", "TARİH", "ß", "é", "é", "ñ", "中", "Σ", "1", "23", "ab", "'", ",", ".", "-", "(", "’", " ", " ", "\n", "́"]
+    texts = ["TARİHİ, 1923", "BELEDİYESİ'NİN", *("".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(20_000))]
+    for text, ids in zip(texts, tokenizer.encode(pa.array(texts))):
+        assert ids.tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packing_is_gapless_and_tight(odd):
     rows = sequence_packing.pack_documents(odd).collect()
     ends: dict[int, int] = {}
@@ -320,6 +329,23 @@ def test_empty_tables(spark, empty):
         [], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
+def test_documents_without_any_language_label_stay(spark, odd, tmp_path):
+    bare = odd.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, bare, "")
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(
+        r[0] for r in odd_rows() if r[1] and any(c.isalpha() for c in r[1]))
+    bare.write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
+
+
+def test_what_is_left_without_repeats(spark, tmp_path):
+    shared = prose(11, 120)
+    texts = {0: "One start. é" + shared + " One end.", 1: "Another." + shared, 2: None, 3: "Alone."}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.text for r in repeated_passages.documents_without_repeats(spark, str(tmp_path)).collect()}
+    assert got == {0: "One start. é One end.", 1: "Another.", 2: "", 3: "Alone."}
+
+
 def test_pipeline_stages_keep_the_columns(spark, odd):
     docs = odd
     for _, stage in corpus_pipeline.STAGES[:-1]:
