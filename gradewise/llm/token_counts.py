@@ -61,11 +61,14 @@ def count_tokens(blocks: DataFrame, separator: int = SEPARATOR, block_tokens: in
     """
     found = keep(blocks.select("file", "block", "content").mapInArrow(
         _scan(separator, block_tokens), "file string, block long, n_ids long, ends array<long>"), "separators")
-    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    stitched = (found.withColumn("last", F.last(F.try_element_at("ends", F.lit(-1)), ignorenulls=True).over(before))
-                .withColumn("base", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)))
-                .withColumn("is_last", F.lead("block").over(Window.partitionBy("file").orderBy("block")).isNull())
-                .withColumn("stop", F.expr(f"block * {block_tokens} + n_ids")))
+    # The scan sees one short row per block, however many separators there are.
+    blocks = found.select("file", "block", "n_ids", F.size("ends").alias("n"), F.try_element_at("ends", F.lit(-1)).alias("end"))
+    order = Window.partitionBy("file").orderBy("block")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    stitched = found.drop("n_ids").join(blocks.select(
+        "file", "block", F.last("end", ignorenulls=True).over(before).alias("last"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"), F.lead("block").over(order).isNull().alias("is_last"),
+        F.expr(f"block * {block_tokens} + n_ids").alias("stop")), ["file", "block"])
     closed = stitched.select("file", "base", F.expr("concat(array(coalesce(last, -1L)), ends)").alias("cuts"),
                              F.posexplode("ends").alias("i", "end")).select(
         "file", (F.col("base") + F.col("i")).alias("document"), F.expr("cuts[i] + 1").alias("start"),
