@@ -9,7 +9,7 @@ import numpy as np
 WORDS = 5
 _MIX = (np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_BLOCK = 1 << 20
+_BLOCK = 1 << 17  # bytes at a time; also bounds the tables of powers that a worker keeps
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
 WORD_TABLE_BYTES = 64 << 20  # at most, per Python worker
-SLICE_ROWS, SLICE_BYTES = 1000, 1 << 20
+SLICE_ROWS, SLICE_BYTES = 1000, 2 << 20
 _WORD_BYTES = 150  # of Python and its table for each word, besides its letters
 
 
@@ -28,7 +28,7 @@ def read_vocabulary(tokenizer_dir: str | None = None, name: str = VOCABULARY) ->
 
 
 def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Starts and numbers of rows of slices that hold about a megabyte, or one longer text."""
+    """Starts and numbers of rows of slices that hold up to two megabytes, or one longer text."""
     ends = pc.binary_length(texts).fill_null(0).to_numpy().cumsum(dtype=np.int64)
     at = 0
     while at < len(texts):
