@@ -70,6 +70,15 @@ def keep_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal ``df`` to four tasks per core, by ``keys`` if given.
+
+    For small tables that are much work: Spark joins small partitions by their bytes, and one
+    task would then do all of it.
+    """
+    return df.repartition(4 * df.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def round_doubles(df: DataFrame, digits: int = 9) -> DataFrame:
     """Round every double column (also inside arrays and map values) to ``digits`` places.
 
