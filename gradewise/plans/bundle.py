@@ -1,10 +1,11 @@
 """Scoring with a model bundle: a global forest, per-grade forests and stored Bayes.
 
 The forests are MLlib random forests (distributed, level-wise tree growth), fitted with
-fixed settings on the training rows: the global one on z-scored marks, shares and
-reciprocal shares projected on the principal components reaching 95% of the variance,
-and one per qualifying grade on that grade's z-scored advanced features.  The stored
-Bayes member scores marks, grade and gender with the stored back-off parameters.
+fixed settings on the training rows and stored; later calls load them.  The global one
+takes z-scored marks, shares and reciprocal shares projected on the principal components
+that reach 95% of the variance, and there is one per qualifying grade on that grade's
+z-scored advanced features.  The stored Bayes member scores marks, grade and gender with
+the stored back-off parameters.
 
 The members' probabilities are fused per class with a gate on class C: weights
 (global, grade forest, Bayes) = (0.7, 0.2, 0.1) when any member gives C more than 0.4,
@@ -16,25 +17,27 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradewise.functions.features import ADVANCED_NAMES, INV_NAMES, SHARE_NAMES
 from gradewise.functions.probability import argmax_label
 from gradewise.models import stored_bayes
-from gradewise.models.pca import PCA
-from gradewise.models.scaling import ZScore
-from gradewise.plans.common import table, train_set, valid_set
+from gradewise.models.forests import StoredForest
+from gradewise.plans.common import scored_part, table, train_set, valid_set
 from gradewise.plans.features import feature_sets, with_paper_maxima
 from gradewise.plans.tuning import qualifying_classes
-from gradewise.session import cut_lineage, round_doubles, run_dir, work_dir
+from gradewise.session import keep_table, round_doubles, run_dir, work_dir
 from gradewise.sources.tables import MARKS, read_papers
 
 # Fixed forest settings of the bundle members.
 FOREST_TREES = 100
 FOREST_DEPTH = 10
 
+BASIC = [f"f_{name}" for name in [*MARKS, *SHARE_NAMES, *INV_NAMES]]
+ADVANCED = [f"f_{name}" for name in ADVANCED_NAMES]
+FEATURES = list(dict.fromkeys(BASIC + ADVANCED))
+
 # Gate on class C: member weights (global, grade forest, Bayes) when any member gives C
 # more than GATE_LEVEL, and otherwise.
 GATE_CLASS = "C"
@@ -43,20 +46,6 @@ GATED_WEIGHTS = (0.7, 0.2, 0.1)
 DEFAULT_WEIGHTS = (0.3, 0.6, 0.1)
 
 
-def _forest(rows: DataFrame, feats: list[Column], classes: list[str], seed: int):
-    """Fit a forest on ``rows`` labelled by ``programme`` restricted to ``classes``."""
-    label = (F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("programme")) - 1).cast("double")
-    data = cut_lineage(rows.where(F.col("programme").isin(classes)).select(
-        label.alias("label"), array_to_vector(F.array(*feats)).alias("features")))
-    return RandomForestClassifier(numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, seed=seed).fit(data)
-
-
-def _probs(model, rows: DataFrame, feats: list[Column], classes: list[str], name: str) -> DataFrame:
-    scored = model.transform(rows.select("result_id", array_to_vector(F.array(*feats)).alias("features")))
-    return scored.select("result_id", F.map_from_arrays(F.array(*[F.lit(c) for c in classes]),
-                                                        vector_to_array("probability")).alias(name))
-
-
 def gated_fusion(members: list[tuple[Column, float, float]]) -> Column:
     """Fused map from ``(probs map, gated weight, default weight)`` members.
 
@@ -80,52 +69,57 @@ def gated_fusion(members: list[tuple[Column, float, float]]) -> Column:
     return F.map_from_arrays(keys, F.transform(keys, fused))
 
 
-def bundle_members(spark: SparkSession, base_dir: str, m: int = 5, seed: int = 42) -> DataFrame:
-    """Fit the bundle's members on the training rows (saving the forests) and give every
-    eval and unseen row ``global_probs``, ``forest_probs`` (null where the row's grade
-    has no forest) and ``bayes_probs``."""
-    papers = read_papers(spark, base_dir)
-    train = cut_lineage(with_paper_maxima(train_set(spark, base_dir), papers))
-    rows = cut_lineage(with_paper_maxima(
-        valid_set(spark, base_dir).where(F.col("batch_kind").isin("eval", "unseen")), papers))
+def with_features(rows: DataFrame, papers: DataFrame) -> DataFrame:
+    """Add the columns ``FEATURES``, those of the basic and the advanced set."""
     sets = feature_sets()
+    found = {f"f_{name}": column for kind in ("basic", "advanced") for name, column in sets[kind].items()}
+    return with_paper_maxima(rows, papers).withColumns(found)
+
 
-    basic = list(sets["basic"])
-    btrain = train.select("programme", *[c.alias(n) for n, c in sets["basic"].items()])
-    scaler = ZScore(basic).fit(btrain)
-    pca = PCA().fit(btrain, [scaler.column(c) for c in basic])
-    k = pca.count_for(0.95)
-    global_classes = sorted(r[0] for r in train.select("programme").distinct().collect())
-
-    def global_feats():
-        return pca.project([scaler.column(c) for c in basic], k)
-
-    gmodel = _forest(btrain, global_feats(), global_classes, seed)
-    gmodel.write().overwrite().save(work_dir(spark, "score_with_model_bundle", "global_forest"))
-    brows = rows.select("result_id", *[c.alias(n) for n, c in sets["basic"].items()])
-    glob = _probs(gmodel, brows, global_feats(), global_classes, "global_probs")
-
-    adv = list(sets["advanced"])
-    per_grade = []
-    for g, classes in qualifying_classes(train, m).items():
-        gtrain = train.where(F.col("grade") == g).select("programme", *[c.alias(n) for n, c in sets["advanced"].items()])
-        gscaler = ZScore(adv).fit(gtrain.where(F.col("programme").isin(classes)))
-        feats = [gscaler.column(c) for c in adv]
-        fmodel = _forest(gtrain, feats, classes, seed)
-        fmodel.write().overwrite().save(work_dir(spark, "score_with_model_bundle", f"grade_{g}_forest"))
-        grows = rows.where(F.col("grade") == g).select("result_id", *[c.alias(n) for n, c in sets["advanced"].items()])
-        per_grade.append(_probs(fmodel, grows, feats, classes, "forest_probs"))
+def stored_forest(spark: SparkSession, path: str, fit) -> StoredForest:
+    """The forest saved at ``path``; what ``fit`` returns is saved there first if there is none."""
+    found = StoredForest.load(spark, path)
+    if found is None:
+        fit().save(spark, path)
+        found = StoredForest.load(spark, path)
+    return found
 
+
+def load_bundle(spark: SparkSession, base_dir: str, m: int = 5, seed: int = 42) -> tuple[StoredForest, dict[int, StoredForest]]:
+    """The global forest and those of the grades, fitted only where they aren't stored.
+
+    The bundle's folder is named by a fingerprint of the training rows, so corrected or new
+    results get new forests and scoring again fits nothing.
+    """
+    train = keep_table(with_features(train_set(spark, base_dir), read_papers(spark, base_dir)).select(
+        "grade", "programme", *FEATURES), "training-features")
+    n, mark = train.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*train.columns).cast("decimal(20,0)"))).first()
+    if not n:
+        raise ValueError("there are no training rows to fit forests on")
+    path = work_dir(spark, "model-bundles", f"rows-{n}-{mark}-support-{m}-seed-{seed}")
+    whole = stored_forest(spark, f"{path}/global", lambda: StoredForest.fit(
+        train, BASIC, "programme", variance=0.95, trees=FOREST_TREES, depth=FOREST_DEPTH, seed=seed))
+    grades = {g: stored_forest(spark, f"{path}/grade-{g}", lambda g=g, classes=classes: StoredForest.fit(
+        train.where((F.col("grade") == g) & F.col("programme").isin(classes)), ADVANCED, "programme",
+        trees=FOREST_TREES, depth=FOREST_DEPTH, seed=seed)) for g, classes in qualifying_classes(train, m).items()}
+    return whole, grades
+
+
+def bundle_members(spark: SparkSession, base_dir: str, m: int = 5, seed: int = 42) -> DataFrame:
+    """Give every eval and unseen row ``global_probs``, ``forest_probs`` (null where the row's
+    grade has no forest) and ``bayes_probs``, from the stored bundle."""
+    whole, grades = load_bundle(spark, base_dir, m, seed)
+    rows = keep_table(with_features(scored_part(valid_set(spark, base_dir)), read_papers(spark, base_dir)).select(
+        "result_id", "grade", "gender", *MARKS, *FEATURES), "scored-features")
+    scored = whole.add_probabilities(rows, "global_probs")
+    own = F.lit(None).cast("map<string,double>")
+    for g, forest in grades.items():
+        scored = forest.add_probabilities(scored, f"grade_{g}_probs")
+        own = F.when(F.col("grade") == g, F.col(f"grade_{g}_probs")).otherwise(own)
     requests = rows.select("result_id", F.array(*[F.col(q) for q in MARKS]).alias("scores"), "grade", "gender")
     bayes = stored_bayes.score(requests, table(spark, base_dir, "stored_bayes_params")).select(
         "result_id", F.col("probs").alias("bayes_probs"))
-
-    out = rows.select("result_id").join(glob, "result_id", "left").join(bayes, "result_id", "left")
-    if per_grade:
-        out = out.join(reduce(DataFrame.unionByName, per_grade), "result_id", "left")
-    else:
-        out = out.withColumn("forest_probs", F.lit(None).cast("map<string,double>"))
-    return out
+    return scored.select("result_id", "global_probs", own.alias("forest_probs")).join(bayes, "result_id", "left")
 
 
 def score_with_model_bundle(spark: SparkSession, base_dir: str, m: int = 5, seed: int = 42) -> DataFrame:
