@@ -64,8 +64,9 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                  .agg(F.first("kept").alias("__kept"), F.count("*").alias("__rows")), "duplicate-rows")
     marked = docs.withColumn("__text_hash", F.sha2(_text(text_col), 256))
     same_row = F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__text_hash") == F.col("__hash"))
-    single = marked.join(found.filter("not __kept or __rows > 1"), same_row, "left_anti")
-    repeated = (marked.join(found.filter("__kept and __rows > 1"), same_row, "left_semi")
+    # A merge join at every size: what has to go grows with the documents.  Rows that repeat as a whole are few.
+    single = marked.join(found.filter("not __kept or __rows > 1").hint("merge"), same_row, "left_anti")
+    repeated = (marked.join(keep(found.filter("__kept and __rows > 1"), "repeated-rows"), same_row, "left_semi")
                 .dropDuplicates([id_col, "__text_hash"]))
     return single.unionByName(repeated).select(*[F.col(f"`{c}`") for c in names])
 

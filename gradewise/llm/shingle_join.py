@@ -171,7 +171,7 @@ def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """Return ``docs`` without the rows whose component has a smaller id to stay for it."""
     gone = keep(similar_documents(docs, id_col, text_col).filter("component_id != doc_id")
                 .select(F.col("doc_id").alias("__id")).distinct(), "similar-rows")
-    return docs.join(gone, F.col(id_col) == F.col("__id"), "left_anti")
+    return docs.join(gone.hint("merge"), F.col(id_col) == F.col("__id"), "left_anti")
 
 
 def shingle_components(spark: SparkSession, base_dir: str) -> DataFrame:

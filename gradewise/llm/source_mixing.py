@@ -151,7 +151,7 @@ def apply_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
                   .agg(F.expr("sum(taken) / greatest(sum(size), 1)").alias("__share"))
                   .filter("__share > 0"), "document-shares")
     chance = F.pmod(F.xxhash64(F.lit(seed), F.lit("copies"), F.col(id_col), F.col(text_col)), F.lit(1 << 40)) / (1 << 40)
-    return (docs.join(shares, F.col(id_col).eqNullSafe(F.col("__id")))
+    return (docs.join(shares.hint("merge"), F.col(id_col).eqNullSafe(F.col("__id")))
             .withColumn("__times", F.floor("__share") + (chance < F.col("__share") % 1).cast("int"))
             .filter("__times > 0")
             .withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__times"))))
