@@ -86,9 +86,16 @@ class MinMax:
         return (F.col(c) - F.lit(lo)) / F.lit(hi - lo)
 
 
-def l2_normalised(columns: list[str]) -> list[Column]:
-    """Each value divided by the row's Euclidean norm; an all-zero row stays zero."""
-    norm = F.sqrt(reduce(lambda a, b: a + b, [F.col(c) * F.col(c) for c in columns]))
+def l2_norm(columns: list[str]) -> Column:
+    return F.sqrt(reduce(lambda a, b: a + b, [F.col(c) * F.col(c) for c in columns]))
+
+
+def l2_normalised(columns: list[str], norm: Column | None = None) -> list[Column]:
+    """Each value divided by the row's Euclidean norm; an all-zero row stays zero.
+
+    A stored ``norm`` keeps expressions over many columns short.
+    """
+    norm = l2_norm(columns) if norm is None else norm
     return [F.when(norm == 0, F.lit(0.0)).otherwise(F.col(c) / norm) for c in columns]
 
 

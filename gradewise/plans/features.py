@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewise.functions import features as X
-from gradewise.models.scaling import MinMax, OneHotDropFirst, ZScore, l2_normalised
+from gradewise.models.scaling import MinMax, OneHotDropFirst, ZScore, l2_norm, l2_normalised
 from gradewise.plans.common import train_part, train_set, valid_once, valid_set
 from gradewise.plans.sql_common import with_clean
 from gradewise.session import round_doubles, work_dir
@@ -276,55 +276,71 @@ def independent_components(spark: SparkSession, base_dir: str, max_components: i
 
 
 # Scalers and reducers combined with every feature set by the representation grid.
-REPRESENTATION_SCALERS = ["zscore", "minmax"]
+REPRESENTATION_SCALERS = ["zscore", "minmax", "l2"]
 REPRESENTATION_REDUCERS = ["none", "pca", "ica"]
 
 
+def representation_names() -> list[str]:
+    """``set/scaler/reducer`` of every representation."""
+    return [f"{s}/{c}/{r}" for s in feature_sets() for c in REPRESENTATION_SCALERS for r in REPRESENTATION_REDUCERS]
+
+
+def feature_rows(rows: DataFrame, papers: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep``, the features of all sets and each set's Euclidean norm."""
+    sets = feature_sets()
+    every: dict[str, Column] = {}
+    for cols in sets.values():
+        every.update(cols)
+    found = with_paper_maxima(rows, papers).select(*keep, *[c.alias(n) for n, c in every.items()])
+    return found.select("*", *[l2_norm(list(cols)).alias(f"norm_{name}") for name, cols in sets.items()])
+
+
+def fit_representation(rows: DataFrame, name: str, fraction: float = 0.95, max_components: int = 10,
+                       seed: int = 42) -> list[Column]:
+    """Coordinates of the representation ``name``, fitted on ``rows`` (``feature_rows``), for these or other rows."""
+    from gradewise.models.clustering import weighted_points
+    from gradewise.models.ica import FastICA
+    from gradewise.models.pca import PCA
+
+    set_name, scaler_name, reducer = name.split("/")
+    names = list(feature_sets()[set_name])
+    if scaler_name == "l2":
+        scaled = l2_normalised(names, F.col(f"norm_{set_name}"))
+    else:
+        scaler = (ZScore if scaler_name == "zscore" else MinMax)(names).fit(rows)
+        scaled = [scaler.column(n) for n in names]
+    if reducer == "none":
+        return scaled
+    if reducer == "pca":
+        pca = PCA().fit(rows, scaled)
+        return pca.project(scaled, pca.count_for(fraction))
+    snames = [f"_s{i}" for i in range(len(names))]
+    return FastICA(min(len(names), max_components), seed=seed).fit(weighted_points(rows, scaled, snames), snames).scores(scaled)
+
+
 def representation_grid(spark: SparkSession, base_dir: str, fraction: float = 0.95, max_components: int = 10,
                         seed: int = 42) -> DataFrame:
     """Every (feature set, scaler, reducer) representation of the training rows.
 
     Feature sets: marks; marks with shares and reciprocal shares; the advanced bundle.
-    Scalers: z-score or min-max, fitted on the training rows.  Reducers: none,
-    principal components reaching ``fraction`` of the variance, or FastICA with
-    min(d, ``max_components``) components.  One row per (training row, representation)
-    named ``set/scaler/reducer`` with its coordinates.  Every fit is an aggregate (or a
-    few, for FastICA) whose result is applied as literal column expressions.
+    Scalers: z-score or min-max, fitted on the training rows, or a Euclidean norm of 1 per
+    row.  Reducers: none, principal components reaching ``fraction`` of the variance, or
+    FastICA with min(d, ``max_components``) components.  One row per (training row,
+    representation) named ``set/scaler/reducer`` with its coordinates.  Every fit is an
+    aggregate (or a few, for FastICA) whose result is applied as literal column expressions.
     """
     from concurrent.futures import ThreadPoolExecutor
     from functools import reduce
 
-    from gradewise.models.clustering import weighted_points
-    from gradewise.models.ica import FastICA
-    from gradewise.models.pca import PCA
     from gradewise.session import cut_lineage
 
-    train = with_paper_maxima(train_set(spark, base_dir), read_papers(spark, base_dir))
-    defs = feature_sets()
-    every: dict[str, Column] = {}
-    for cols in defs.values():
-        every.update(cols)
-    rows = cut_lineage(train.select("result_id", *[c.alias(n) for n, c in every.items()]))
-    def build(spec: tuple[str, str, str]) -> DataFrame:
-        set_name, scaler_name, reducer = spec
-        names = list(defs[set_name])
-        scaler = (ZScore if scaler_name == "zscore" else MinMax)(names).fit(rows)
-        scaled = [scaler.column(n) for n in names]
-        if reducer == "none":
-            coords = scaled
-        elif reducer == "pca":
-            pca = PCA().fit(rows, scaled)
-            coords = pca.project(scaled, pca.count_for(fraction))
-        else:
-            snames = [f"_s{i}" for i in range(len(names))]
-            model = FastICA(min(len(names), max_components), seed=seed).fit(
-                weighted_points(rows, scaled, snames), snames)
-            coords = model.scores(scaled)
-        return rows.select("result_id", F.lit(f"{set_name}/{scaler_name}/{reducer}").alias("representation"),
-                           F.array(*coords).alias("coords"))
+    rows = cut_lineage(feature_rows(train_set(spark, base_dir), read_papers(spark, base_dir), "result_id"))
+
+    def build(name: str) -> DataFrame:
+        coords = fit_representation(rows, name, fraction, max_components, seed)
+        return rows.select("result_id", F.lit(name).alias("representation"), F.array(*coords).alias("coords"))
 
     # Each representation's fit is a handful of small jobs; they run side by side.
-    specs = [(s, c, r) for s in defs for c in REPRESENTATION_SCALERS for r in REPRESENTATION_REDUCERS]
     with ThreadPoolExecutor(max_workers=8) as pool:
-        outs = list(pool.map(build, specs))
+        outs = list(pool.map(build, representation_names()))
     return round_doubles(reduce(DataFrame.unionByName, outs))

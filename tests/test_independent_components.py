@@ -53,7 +53,7 @@ def test_marks_components_match_numpy(spark, sf_small):
 def test_representation_grid_shapes_and_pca(spark, sf_small):
     got = FE.representation_grid(spark, sf_small).toPandas()
     train = duck(sf_small, with_clean(" SELECT result_id, q1, q2, q3, q4, q5 FROM train")).sort_values("result_id")
-    assert got["representation"].nunique() == 18
+    assert got["representation"].nunique() == 27
     assert (got.groupby("representation")["result_id"].nunique() == len(train)).all()
     x = train[MARKS].to_numpy(float)
     z = (x - x.mean(axis=0)) / x.std(axis=0)
