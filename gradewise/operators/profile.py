@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,28 +13,21 @@ def table_profile(df: DataFrame) -> DataFrame:
     """Per column: position, Spark type name, row count, null count, distinct count.
 
     NaN counts as null for double columns and is excluded from the distinct count.
-    Everything is computed in one aggregate over the table.
+    Every column has an aggregate of its own, which reads that column alone: a task then
+    holds the different values of one column, not of all of them.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, field in enumerate(df.schema.fields):
+
+    def column_profile(position: int, field: T.StructField) -> DataFrame:
         c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
             c = F.when(~F.isnan(c), c)
-        aggs.append(F.count_if(c.isNull()).alias(f"_n{i}"))
-        aggs.append(F.count_distinct(c).alias(f"_d{i}"))
-    stats = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(i + 1).alias("position"),
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType.simpleString()).alias("spark_type"),
-            F.col("_rows").alias("rows"),
-            F.col(f"_n{i}").alias("nulls"),
-            F.col(f"_d{i}").alias("distinct"),
-        )
-        for i, field in enumerate(df.schema.fields)
-    ]
-    return stats.select(F.explode(F.array(*entries)).alias("p")).select("p.*")
+        return df.select(c.alias("value")).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").isNull()).alias("nulls"),
+            F.count_distinct("value").alias("distinct"),
+        ).select(F.lit(position).alias("position"), F.lit(field.name).alias("column_name"),
+                 F.lit(field.dataType.simpleString()).alias("spark_type"), "rows", "nulls", "distinct")
+
+    return reduce(DataFrame.unionByName, [column_profile(i, field) for i, field in enumerate(df.schema.fields, 1)])
 
 
 def delivery_report(raw: DataFrame) -> DataFrame:
