@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from gradewise.models import stored_bayes
 from gradewise.operators import profile
 
 
@@ -15,3 +18,8 @@ def test_profile_counts_the_values_of_one_column_at_a_time(spark):
     assert "Expand" not in _plan(found)
     assert sorted(map(tuple, found.collect())) == [
         (1, "i", "int", 3, 0, 2), (2, "d", "double", 3, 2, 1), (3, "s", "string", 3, 1, 2)]
+
+
+def test_each_density_of_stored_bayes_is_worked_out_once(spark):
+    scores = str(stored_bayes._class_scores(F.col("classes"), F.col("x"))).lower()
+    assert scores.count("exp(") == 1
