@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from gradewise.models import stored_bayes
-from gradewise.operators import profile
+from gradewise.operators import metrics, profile
+from gradewise.plans import prediction
 
 
 def _plan(df) -> str:
@@ -23,3 +24,10 @@ def test_profile_counts_the_values_of_one_column_at_a_time(spark):
 def test_each_density_of_stored_bayes_is_worked_out_once(spark):
     scores = str(stored_bayes._class_scores(F.col("classes"), F.col("x"))).lower()
     assert scores.count("exp(") == 1
+
+
+def test_agreement_filters_finished_predictions(spark, sf_small, monkeypatch):
+    plans, indices = [], metrics.agreement_indices
+    monkeypatch.setattr(metrics, "agreement_indices", lambda pred, *rest: plans.append(_plan(pred)) or indices(pred, *rest))
+    assert prediction.prediction_agreement_indices(spark, sf_small).count() == 2
+    assert len(plans) == 1 and "lambda" not in plans[0]
