@@ -34,19 +34,23 @@ def student_strength_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     ``standing`` is the mean percentage of results with a lower mark.  Percentages come from
     counts per paper and mark, so no paper's results are sorted in one task.
     """
-    rows = valid_set(spark, base_dir).select("student_ref", "exam_code", *MARKS, F.col("q_total").alias("total"))
-    counts = keep_table(rows.unpivot(["student_ref", "exam_code"], [*MARKS, "total"], "question", "mark").groupBy(
-        "student_ref", "exam_code", "question", "mark").agg(F.count(F.lit(1)).alias("n")), "student-marks")
+    questions = [*MARKS, "total"]
+    rows = keep_table(valid_set(spark, base_dir).select("student_ref", "exam_code", *MARKS, F.col("q_total").alias("total")),
+                      "student-marks")
     place = ["exam_code", "question"]
     lower = Window.partitionBy(*place).orderBy("mark").rowsBetween(Window.unboundedPreceding, -1)
-    percent = counts.groupBy(*place, "mark").agg(F.sum("n").alias("n")).select(
+    counts = rows.select("exam_code", *questions).unpivot(["exam_code"], questions, "question", "mark").groupBy(
+        *place, "mark").agg(F.count(F.lit(1)).alias("n"))
+    percent = keep_table(counts.select(
         *place, "mark", (100 * F.coalesce(F.sum("n").over(lower), F.lit(0)) / F.sum("n").over(Window.partitionBy(*place)))
-        .alias("percent"))
-    standing = _named(counts).join(percent, [*place, "mark"]).groupBy("student_ref").agg(
-        F.sum(F.when(F.col("question") == "total", F.col("n"))).alias("results"),
+        .alias("percent")), "mark-percentages")
+    # Dealt by student before marks become rows of their own: the plain marks are the least to
+    # move, and the sums per student need no other shuffle.
+    asked = _named(rows).repartition("student_ref").unpivot(["student_ref", "exam_code"], questions, "question", "mark")
+    standing = asked.join(percent, [*place, "mark"]).groupBy("student_ref").agg(
+        F.count_if(F.col("question") == "total").alias("results"),
         F.count_distinct("exam_code").alias("papers"),
-        *[(F.sum(F.when(F.col("question") == q, F.col("percent") * F.col("n")))
-           / F.sum(F.when(F.col("question") == q, F.col("n")))).alias(q) for q in [*MARKS, "total"]])
+        *[F.avg(F.when(F.col("question") == q, F.col("percent"))).alias(q) for q in questions])
 
     def first(limit, beats):
         return F.coalesce(*[F.when(beats(F.col(q), limit(*MARKS)), q) for q in MARKS])

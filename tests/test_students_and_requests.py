@@ -63,6 +63,11 @@ def test_strength_profile(spark, folder):
     assert [(got[s].strongest, got[s].weakest) for s in ("S1", "S2", "S3")] == [("q2", "q1"), ("q5", "q3"), ("q1", "q2")]
 
 
+def test_strength_profile_moves_each_result_once(spark, folder):
+    plan = students.student_strength_profile(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression [student_ref") == 1 and plan.index("Expand") < plan.index("RepartitionByExpression")
+
+
 def test_question_quality(spark, folder):
     got = {(r.exam_code, r.question): r for r in students.question_quality_report(spark, folder).collect()}
     assert len(got) == 10 and got["P", "q1"].rows == 4 and got["Q", "q1"].rows == 3
