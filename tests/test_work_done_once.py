@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from gradewise.models import stored_bayes
+from gradewise.models.naive_bayes import GaussianNB
 from gradewise.operators import metrics, profile
-from gradewise.plans import prediction
+from gradewise.plans import classification, prediction
 
 
 def _plan(df) -> str:
@@ -31,3 +32,10 @@ def test_agreement_filters_finished_predictions(spark, sf_small, monkeypatch):
     monkeypatch.setattr(metrics, "agreement_indices", lambda pred, *rest: plans.append(_plan(pred)) or indices(pred, *rest))
     assert prediction.prediction_agreement_indices(spark, sf_small).count() == 2
     assert len(plans) == 1 and "lambda" not in plans[0]
+
+
+def test_ambiguous_rows_are_found_once(spark, sf_small, monkeypatch):
+    plans, fit = [], GaussianNB.fit
+    monkeypatch.setattr(GaussianNB, "fit", lambda self, df, label: plans.append(_plan(df)) or fit(self, df, label))
+    assert classification.ambiguity_class_classifier(spark, sf_small).count() > 0
+    assert len(plans) == 2 and not any("lambda" in plan for plan in plans)
