@@ -133,7 +133,7 @@ def ambiguity_threshold_search(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The best pair is refitted on all training rows, and its predictions are written.
     """
-    tried = _fold_counts(spark, base_dir).groupBy("left_out").applyInPandas(
+    tried = spread(_fold_counts(spark, base_dir), "left_out").groupBy("left_out").applyInPandas(
         threshold_scores, "left_out int, c double, m double, accuracy double, relabelled double")
     found = tried.groupBy("c", "m").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("left_out", "accuracy"))), lambda f: f["accuracy"]).alias("folds"),
