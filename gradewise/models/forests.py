@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gradewise.models.pca import PCA
 from gradewise.models.scaling import ZScore
-from gradewise.session import cut_lineage
+from gradewise.session import cut_lineage, keep_table
 
 
 @dataclass
@@ -31,18 +31,29 @@ class StoredForest:
     components: int = 0
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: list[str], label: str, variance: float | None = None, trees: int = 100,
-            depth: int = 10, seed: int = 42) -> "StoredForest":
-        """Fit on ``rows``; ``variance`` is the share that the principal components have to reach, if any."""
-        classes = sorted(r[0] for r in rows.select(label).distinct().collect())
-        scaler = ZScore(columns).fit(rows)
+    def fit(cls, rows: DataFrame, columns: list[str], label: str, weight: str, variance: float | None = None,
+            trees: int = 100, depth: int = 10, seed: int = 42) -> "StoredForest":
+        """Fit on ``rows``, each of which stands for ``weight`` results; ``variance`` is the share that the
+        principal components have to reach, if any.
+
+        Results that are equal in ``columns`` and ``label`` are one weighted point: a tree's
+        bootstrap sample draws them together, and its splits and leaves count all of them.
+        """
+        points = keep_table(rows.groupBy(label, *columns).agg(F.sum(weight).cast("double").alias("__weight")), "forest-points")
+        classes = sorted(r[0] for r in points.select(label).distinct().collect())
+        scaler = ZScore(columns).fit(points, "__weight")
         model = cls(classes, scaler, None)
         if variance:
-            model.pca = PCA().fit(rows, [scaler.column(c) for c in columns])
+            model.pca = PCA().fit(points, [scaler.column(c) for c in columns], "__weight")
             model.components = model.pca.count_for(variance)
         number = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(label)) - 1
-        data = cut_lineage(rows.select(number.cast("double").alias("label"), model._vector().alias("features")))
-        model.trees = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(data)
+        # Samples are drawn by partition and place, so a fixed order gives the same forest again.  Every partition
+        # sends the counts of all open nodes, so there is one per core.
+        cores = points.sparkSession.sparkContext.defaultParallelism
+        ordered = points.repartition(cores, label, *columns).sortWithinPartitions(label, *columns)
+        data = cut_lineage(ordered.select(number.cast("double").alias("label"), model._vector().alias("features"), "__weight"))
+        model.trees = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, weightCol="__weight",
+                                             cacheNodeIds=True, maxMemoryInMB=512).fit(data)
         return model
 
     def _vector(self) -> Column:

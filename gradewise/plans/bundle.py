@@ -15,6 +15,8 @@ that know the class.  Fusion is a projection of map expressions, no UDF.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,19 +26,21 @@ from gradewise.functions.features import ADVANCED_NAMES, INV_NAMES, SHARE_NAMES
 from gradewise.functions.probability import argmax_label
 from gradewise.models import stored_bayes
 from gradewise.models.forests import StoredForest
-from gradewise.plans.common import scored_part, table, train_set, valid_set
+from gradewise.plans.common import scored_part, table, train_part, valid_set
 from gradewise.plans.features import feature_sets, with_paper_maxima
 from gradewise.plans.tuning import qualifying_classes
-from gradewise.session import keep_table, round_doubles, run_dir, work_dir
+from gradewise.session import keep_table, round_doubles, run_dir, spread, work_dir
 from gradewise.sources.tables import MARKS, read_papers
 
 # Fixed forest settings of the bundle members.
 FOREST_TREES = 100
 FOREST_DEPTH = 10
+SIDE_BY_SIDE = 4
 
 BASIC = [f"f_{name}" for name in [*MARKS, *SHARE_NAMES, *INV_NAMES]]
 ADVANCED = [f"f_{name}" for name in ADVANCED_NAMES]
 FEATURES = list(dict.fromkeys(BASIC + ADVANCED))
+INPUTS = ["grade", "gender", *MARKS, *[f"{q}_max" for q in MARKS]]
 
 # Gate on class C: member weights (global, grade forest, Bayes) when any member gives C
 # more than GATE_LEVEL, and otherwise.
@@ -69,11 +73,10 @@ def gated_fusion(members: list[tuple[Column, float, float]]) -> Column:
     return F.map_from_arrays(keys, F.transform(keys, fused))
 
 
-def with_features(rows: DataFrame, papers: DataFrame) -> DataFrame:
-    """Add the columns ``FEATURES``, those of the basic and the advanced set."""
+def with_features(rows: DataFrame) -> DataFrame:
+    """Add the columns ``FEATURES``, those of the basic and the advanced set, to rows with their ``INPUTS``."""
     sets = feature_sets()
-    found = {f"f_{name}": column for kind in ("basic", "advanced") for name, column in sets[kind].items()}
-    return with_paper_maxima(rows, papers).withColumns(found)
+    return rows.withColumns({f"f_{name}": column for kind in ("basic", "advanced") for name, column in sets[kind].items()})
 
 
 def stored_forest(spark: SparkSession, path: str, fit) -> StoredForest:
@@ -85,59 +88,82 @@ def stored_forest(spark: SparkSession, path: str, fit) -> StoredForest:
     return found
 
 
-def load_bundle(spark: SparkSession, base_dir: str, m: int = 5, seed: int = 42) -> tuple[StoredForest, dict[int, StoredForest]]:
-    """The global forest and those of the grades, fitted only where they aren't stored.
+def load_bundle(rows: DataFrame, m: int = 5, seed: int = 42) -> tuple[StoredForest, dict[int, StoredForest]]:
+    """The global forest and those of the grades of the training ``rows``, fitted only where they aren't stored.
 
     The bundle's folder is named by a fingerprint of the training rows, so corrected or new
-    results get new forests and scoring again fits nothing.
+    results get new forests and scoring again fits nothing.  Marks take few distinct values, so
+    the forests are fitted on the different rows and their numbers.
     """
-    train = keep_table(with_features(train_set(spark, base_dir), read_papers(spark, base_dir)).select(
-        "grade", "programme", *FEATURES), "training-features")
-    n, mark = train.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*train.columns).cast("decimal(20,0)"))).first()
+    spark = rows.sparkSession
+    train = keep_table(with_features(rows.groupBy("programme", *INPUTS).agg(F.count(F.lit(1)).alias("n_rows"))).select(
+        "grade", "programme", "n_rows", *FEATURES), "training-features")
+    n, mark = train.agg(F.sum("n_rows"), F.sum(F.xxhash64(*train.columns).cast("decimal(38,0)"))).first()
     if not n:
         raise ValueError("there are no training rows to fit forests on")
     path = work_dir(spark, "model-bundles", f"rows-{n}-{mark}-support-{m}-seed-{seed}")
-    whole = stored_forest(spark, f"{path}/global", lambda: StoredForest.fit(
-        train, BASIC, "programme", variance=0.95, trees=FOREST_TREES, depth=FOREST_DEPTH, seed=seed))
-    grades = {g: stored_forest(spark, f"{path}/grade-{g}", lambda g=g, classes=classes: StoredForest.fit(
-        train.where((F.col("grade") == g) & F.col("programme").isin(classes)), ADVANCED, "programme",
-        trees=FOREST_TREES, depth=FOREST_DEPTH, seed=seed)) for g, classes in qualifying_classes(train, m).items()}
-    return whole, grades
-
-
-def bundle_members(spark: SparkSession, base_dir: str, m: int = 5, seed: int = 42) -> DataFrame:
-    """Give every eval and unseen row ``global_probs``, ``forest_probs`` (null where the row's
-    grade has no forest) and ``bayes_probs``, from the stored bundle."""
-    whole, grades = load_bundle(spark, base_dir, m, seed)
-    rows = keep_table(with_features(scored_part(valid_set(spark, base_dir)), read_papers(spark, base_dir)).select(
-        "result_id", "grade", "gender", *MARKS, *FEATURES), "scored-features")
-    scored = whole.add_probabilities(rows, "global_probs")
+    settings = {"trees": FOREST_TREES, "depth": FOREST_DEPTH, "seed": seed}
+
+    def fitted(grade: int | None, classes: list[str] | None) -> StoredForest:
+        if grade is None:
+            return stored_forest(spark, f"{path}/global", lambda: StoredForest.fit(
+                train, BASIC, "programme", "n_rows", variance=0.95, **settings))
+        own = train.where((F.col("grade") == grade) & F.col("programme").isin(classes))
+        return stored_forest(spark, f"{path}/grade-{grade}", lambda: StoredForest.fit(
+            own, ADVANCED, "programme", "n_rows", **settings))
+
+    kept = {None: None, **qualifying_classes(rows, m)}
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:  # between the passes of one fit the cluster is idle
+        forests = dict(zip(kept, pool.map(fitted, kept, kept.values())))
+    return forests.pop(None), forests
+
+
+def add_members(rows: DataFrame, bundle: tuple[StoredForest, dict[int, StoredForest]], params: DataFrame) -> DataFrame:
+    """Give rows of ``INPUTS`` ``global_probs``, ``forest_probs`` (null where the row's grade has no forest)
+    and ``bayes_probs``."""
+    whole, grades = bundle
+    scored = whole.add_probabilities(with_features(rows), "global_probs")
     own = F.lit(None).cast("map<string,double>")
     for g, forest in grades.items():
         scored = forest.add_probabilities(scored, f"grade_{g}_probs")
         own = F.when(F.col("grade") == g, F.col(f"grade_{g}_probs")).otherwise(own)
-    requests = rows.select("result_id", F.array(*[F.col(q) for q in MARKS]).alias("scores"), "grade", "gender")
-    bayes = stored_bayes.score(requests, table(spark, base_dir, "stored_bayes_params")).select(
-        "result_id", F.col("probs").alias("bayes_probs"))
-    return scored.select("result_id", "global_probs", own.alias("forest_probs")).join(bayes, "result_id", "left")
+    requests = scored.select(*INPUTS, "global_probs", own.alias("forest_probs"), F.array(*MARKS).alias("scores"))
+    return stored_bayes.score(requests, params).select(
+        *INPUTS, "global_probs", "forest_probs", F.col("probs").alias("bayes_probs"))
+
+
+def score_rows(spark: SparkSession, base_dir: str, m: int, seed: int, fuse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``fuse`` makes of the members' probabilities, for every eval and unseen row by ``result_id``.
+
+    Rows with the same ``INPUTS`` get the same answer, so the members score each different row once.
+    """
+    valid = keep_table(with_paper_maxima(valid_set(spark, base_dir), read_papers(spark, base_dir)).select(
+        "result_id", "batch_kind", "programme", *INPUTS), "valid-rows")
+    bundle = load_bundle(train_part(valid), m, seed)
+    rows = scored_part(valid).select("result_id", *INPUTS)
+    different = spread(keep_table(rows.select(*INPUTS).distinct(), "different-rows"))
+    fused = fuse(add_members(different, bundle, table(spark, base_dir, "stored_bayes_params")))
+    found = [c for c in fused.columns if c not in INPUTS]
+    # Inside a struct the inputs are not rounded, so they still match their rows.
+    rounded = round_doubles(fused.select(F.struct(*INPUTS).alias("inputs"), *found)).select("inputs.*", *found)
+    return rows.join(keep_table(rounded, "answers"), INPUTS).drop(*INPUTS)
 
 
 def score_with_model_bundle(spark: SparkSession, base_dir: str, m: int = 5, seed: int = 42) -> DataFrame:
     """Score every eval and unseen row with the bundle: each member's probabilities, the
     gated fused map, the predicted class (smallest label on ties) and each member's
     class."""
-    out = bundle_members(spark, base_dir, m, seed)
     members = [(F.col("global_probs"), GATED_WEIGHTS[0], DEFAULT_WEIGHTS[0]),
                (F.col("forest_probs"), GATED_WEIGHTS[1], DEFAULT_WEIGHTS[1]),
                (F.col("bayes_probs"), GATED_WEIGHTS[2], DEFAULT_WEIGHTS[2])]
-    staged = out.select("*", gated_fusion(members).alias("fused"))
     names = {"global": "global_probs", "forest": "forest_probs", "bayes": "bayes_probs"}
     member_pred = F.map_filter(F.create_map(*[x for k_, c in names.items() for x in (F.lit(k_), argmax_label(F.col(c)))]),
                                lambda _k, v: v.isNotNull())
-    final = staged.select("result_id", "global_probs", "forest_probs", "bayes_probs", "fused",
-                          argmax_label(F.col("fused")).alias("predicted"), member_pred.alias("members"))
+    final = score_rows(spark, base_dir, m, seed, lambda out: out.withColumn("fused", gated_fusion(members)).select(
+        *INPUTS, "global_probs", "forest_probs", "bayes_probs", "fused",
+        argmax_label(F.col("fused")).alias("predicted"), member_pred.alias("members")))
     path = run_dir(spark, "score_with_model_bundle", "predictions")
-    round_doubles(final).write.mode("overwrite").parquet(path)
+    final.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -166,12 +192,12 @@ def hybrid_fusion(segment: Column, global_: Column) -> Column:
 def hybrid_two_model_fusion(spark: SparkSession, base_dir: str, m: int = 5, seed: int = 42) -> DataFrame:
     """Fuse the row's grade forest with the global forest (route 'ensemble'), or take the
     global forest alone where the grade has no forest (route 'pca')."""
-    out = bundle_members(spark, base_dir, m, seed)
-    staged = out.select("result_id", hybrid_fusion(F.col("forest_probs"), F.col("global_probs")).alias("fused"),
-                        F.when(F.col("forest_probs").isNull(), F.lit("pca")).otherwise(F.lit("ensemble")).alias("route"))
-    final = staged.select("result_id", "fused", argmax_label(F.col("fused")).alias("predicted"), "route")
+    route = F.when(F.col("forest_probs").isNull(), F.lit("pca")).otherwise(F.lit("ensemble"))
+    final = score_rows(spark, base_dir, m, seed, lambda out: out.withColumn(
+        "fused", hybrid_fusion(F.col("forest_probs"), F.col("global_probs"))).select(
+        *INPUTS, "fused", argmax_label(F.col("fused")).alias("predicted"), route.alias("route")))
     path = run_dir(spark, "hybrid_two_model_fusion", "predictions")
-    round_doubles(final).write.mode("overwrite").parquet(path)
+    final.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
