@@ -118,31 +118,35 @@ def load_bundle(rows: DataFrame, m: int = 5, seed: int = 42) -> tuple[StoredFore
     return forests.pop(None), forests
 
 
-def add_members(rows: DataFrame, bundle: tuple[StoredForest, dict[int, StoredForest]], params: DataFrame) -> DataFrame:
-    """Give rows of ``INPUTS`` ``global_probs``, ``forest_probs`` (null where the row's grade has no forest)
-    and ``bayes_probs``."""
+def add_forests(rows: DataFrame, bundle: tuple[StoredForest, dict[int, StoredForest]]) -> DataFrame:
+    """Give rows of ``INPUTS`` ``global_probs`` and ``forest_probs`` (null where the row's grade has no forest).
+
+    Each grade's forest scores the rows of its grade only.
+    """
     whole, grades = bundle
     scored = whole.add_probabilities(with_features(rows), "global_probs")
-    own = F.lit(None).cast("map<string,double>")
-    for g, forest in grades.items():
-        scored = forest.add_probabilities(scored, f"grade_{g}_probs")
-        own = F.when(F.col("grade") == g, F.col(f"grade_{g}_probs")).otherwise(own)
-    requests = scored.select(*INPUTS, "global_probs", own.alias("forest_probs"), F.array(*MARKS).alias("scores"))
-    return stored_bayes.score(requests, params).select(
-        *INPUTS, "global_probs", "forest_probs", F.col("probs").alias("bayes_probs"))
+    parts = [forest.add_probabilities(scored.where(F.col("grade") == g), "forest_probs") for g, forest in grades.items()]
+    others = scored.where(~F.col("grade").isin(*grades)).withColumn("forest_probs", F.lit(None).cast("map<string,double>"))
+    return reduce(DataFrame.unionByName, [*parts, others]).select(*INPUTS, "global_probs", "forest_probs")
+
+
+def add_bayes(rows: DataFrame, params: DataFrame) -> DataFrame:
+    """Add ``bayes_probs`` from the stored back-off parameters."""
+    scored = stored_bayes.score(rows.withColumn("scores", F.array(*MARKS)), params)
+    return scored.select(*rows.columns, F.col("probs").alias("bayes_probs"))
 
 
 def score_rows(spark: SparkSession, base_dir: str, m: int, seed: int, fuse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """What ``fuse`` makes of the members' probabilities, for every eval and unseen row by ``result_id``.
+    """What ``fuse`` makes of the forests' probabilities, for every eval and unseen row by ``result_id``.
 
-    Rows with the same ``INPUTS`` get the same answer, so the members score each different row once.
+    Rows with the same ``INPUTS`` get the same answer, so each different row is scored once.
     """
     valid = keep_table(with_paper_maxima(valid_set(spark, base_dir), read_papers(spark, base_dir)).select(
         "result_id", "batch_kind", "programme", *INPUTS), "valid-rows")
     bundle = load_bundle(train_part(valid), m, seed)
     rows = scored_part(valid).select("result_id", *INPUTS)
     different = spread(keep_table(rows.select(*INPUTS).distinct(), "different-rows"))
-    fused = fuse(add_members(different, bundle, table(spark, base_dir, "stored_bayes_params")))
+    fused = fuse(add_forests(different, bundle))
     found = [c for c in fused.columns if c not in INPUTS]
     # Inside a struct the inputs are not rounded, so they still match their rows.
     rounded = round_doubles(fused.select(F.struct(*INPUTS).alias("inputs"), *found)).select("inputs.*", *found)
@@ -159,7 +163,8 @@ def score_with_model_bundle(spark: SparkSession, base_dir: str, m: int = 5, seed
     names = {"global": "global_probs", "forest": "forest_probs", "bayes": "bayes_probs"}
     member_pred = F.map_filter(F.create_map(*[x for k_, c in names.items() for x in (F.lit(k_), argmax_label(F.col(c)))]),
                                lambda _k, v: v.isNotNull())
-    final = score_rows(spark, base_dir, m, seed, lambda out: out.withColumn("fused", gated_fusion(members)).select(
+    params = table(spark, base_dir, "stored_bayes_params")
+    final = score_rows(spark, base_dir, m, seed, lambda out: add_bayes(out, params).withColumn("fused", gated_fusion(members)).select(
         *INPUTS, "global_probs", "forest_probs", "bayes_probs", "fused",
         argmax_label(F.col("fused")).alias("predicted"), member_pred.alias("members")))
     path = run_dir(spark, "score_with_model_bundle", "predictions")
@@ -193,7 +198,8 @@ def hybrid_two_model_fusion(spark: SparkSession, base_dir: str, m: int = 5, seed
     """Fuse the row's grade forest with the global forest (route 'ensemble'), or take the
     global forest alone where the grade has no forest (route 'pca')."""
     route = F.when(F.col("forest_probs").isNull(), F.lit("pca")).otherwise(F.lit("ensemble"))
-    final = score_rows(spark, base_dir, m, seed, lambda out: out.withColumn(
+    params = table(spark, base_dir, "stored_bayes_params")
+    final = score_rows(spark, base_dir, m, seed, lambda out: add_bayes(out, params).withColumn(
         "fused", hybrid_fusion(F.col("forest_probs"), F.col("global_probs"))).select(
         *INPUTS, "fused", argmax_label(F.col("fused")).alias("predicted"), route.alias("route")))
     path = run_dir(spark, "hybrid_two_model_fusion", "predictions")

@@ -47,9 +47,8 @@ def test_each_different_row_is_scored_once_and_answers_reach_all_results(spark,
     seen = []
     monkeypatch.setattr(B, "valid_set", lambda *_: valid)
     monkeypatch.setattr(B, "read_papers", lambda *_: papers)
-    monkeypatch.setattr(B, "table", lambda *_: None)
     monkeypatch.setattr(B, "load_bundle", lambda *_: None)
-    monkeypatch.setattr(B, "add_members", lambda rows, *_: seen.append(rows.count()) or rows)
+    monkeypatch.setattr(B, "add_forests", lambda rows, *_: seen.append(rows.count()) or rows)
     got = B.score_rows(spark, "", 5, 42, lambda rows: rows.withColumn("fused", F.col("q1") * 3))
     assert {r["result_id"]: r["fused"] for r in got.collect()} == {1: 1.0, 2: 1.0, 3: 6.0}
     assert seen == [2]
