@@ -9,7 +9,7 @@ from gradewise.plans import classification, common, features, reports, tuning
 
 @pytest.mark.parametrize("job", [classification.gaussian_nb_classifier, reports.percentile_lookup,
                                  reports.box_statistics, features.zscore_scaling,
-                                 tuning.pca_naive_bayes_tuned])
+                                 tuning.pca_naive_bayes_tuned, tuning.grid_search_tuning])
 def test_log_is_cleaned_once_and_kept(spark, sf_small, monkeypatch, job):
     cleaned, kept = [], []
     clean, keep = common.clean_results, common.keep_table
