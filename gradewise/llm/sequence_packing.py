@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gradewise.llm.tables import keep, read_table
+from gradewise.llm.tables import driver_table, keep, read_table
 from gradewise.llm.tokens import encoded, read_vocabulary
 
 SEQUENCE_LENGTH = 2048
@@ -134,8 +134,8 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     spark = pieces.sparkSession
     counts = {int(r.length): int(r["count"]) for r in pieces.groupBy("length").count().collect()}
     plan = spark.sparkContext.broadcast(plan_packing(counts, length))
-    buckets = spark.createDataFrame([(k, -(-n // BUCKET_ROWS)) for k, n in counts.items()],
-                                    "length long, buckets long")
+    buckets = driver_table(spark, [(k, -(-n // BUCKET_ROWS)) for k, n in counts.items()],
+                           {"length": pa.int64(), "buckets": pa.int64()})
     dealt = pieces.join(F.broadcast(buckets), "length").withColumn(
         "bucket", F.expr("pmod(xxhash64(doc_id, piece), buckets)"))
     before = dealt.groupBy("length", "bucket").count().withColumn(

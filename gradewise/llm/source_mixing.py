@@ -14,10 +14,11 @@ from __future__ import annotations
 import heapq
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gradewise.llm.tables import keep, read_table
+from gradewise.llm.tables import driver_table, keep, read_table
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
@@ -103,9 +104,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     targets = share_out(words, [weights[i % len(weights)] for i in range(len(found))], max_repeats)
     per_shard = max(MIN_SHARD_WORDS, sum(words) // MAX_SHARDS)
     shards = [max(1, -(-w // per_shard)) for w in words]
-    sources = spark.createDataFrame(
-        [(r.source, i, w, t, n) for i, (r, w, t, n) in enumerate(zip(found, words, targets, shards))],
-        "source string, source_no int, source_size long, target double, n_shards long")
+    sources = driver_table(
+        spark, [(r.source, i, w, t, n) for i, (r, w, t, n) in enumerate(zip(found, words, targets, shards))],
+        {"source": pa.string(), "source_no": pa.int32(), "source_size": pa.int64(), "target": pa.float64(),
+         "n_shards": pa.int64()})
     dealt = (rows.join(F.broadcast(sources), rows.source.eqNullSafe(sources.source))
              .select("doc_id", "size", "place", "source_no", "source_size", "target",
                      F.expr("pmod(xxhash64(place), n_shards)").alias("shard")))
@@ -123,7 +125,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         starts = np.random.default_rng([seed, source_no]).random(len(own))
         quotas += [(source_no, shard, w, int(g) * BLOCK_WORDS, int(s * (w // BLOCK_WORDS)) * BLOCK_WORDS)
                    for (shard, w), g, s in zip(own, given, starts)]
-    plan = spark.createDataFrame(quotas, "source_no int, shard long, shard_words long, quota long, start long")
+    plan = driver_table(spark, quotas, {"source_no": pa.int32(), "shard": pa.int64(), "shard_words": pa.int64(),
+                                        "quota": pa.int64(), "start": pa.int64()})
 
     laid = Window.partitionBy("source_no", "shard").orderBy("place", "doc_id").rowsBetween(
         Window.unboundedPreceding, 0)

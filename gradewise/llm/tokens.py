@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
-WORD_TABLE_BYTES = 64 << 20  # at most, per Python worker
+WORD_TABLE_BYTES = 32 << 20  # at most, per Python worker
 SLICE_ROWS, SLICE_BYTES = 1000, 2 << 20
 _WORD_BYTES = 150  # of Python and its table for each word, besides its letters
 

@@ -20,7 +20,7 @@ import corpus_pipeline
 from gradewise.llm import (embedding_dedup, exact_dedup, language_id, quality_labels, repeated_passages,
                            sequence_packing, shingle_join, source_mixing, token_counts, training_order)
 from gradewise.llm.shingles import shingle_set
-from gradewise.llm.tables import read_table, work_path
+from gradewise.llm.tables import driver_table, read_table, work_path
 from gradewise.llm.tokens import read_vocabulary, word_tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, count long, key string, rep string"
@@ -156,6 +156,15 @@ def test_word_tokenizer_on_random_strings():
         assert ids.tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_tables_of_the_driver_take_no_python_workers(spark, odd):
+    rows = [(None, 1), ("x", 2)]
+    fields = {"name": pa.string(), "n": pa.int64()}
+    made = driver_table(spark, rows, fields)
+    assert list(map(tuple, made.collect())) == rows and driver_table(spark, [], fields).count() == 0
+    plan = source_mixing.mix_sources(odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LocalRelation" in plan and "ExternalRDD" not in plan and "LogicalRDD" not in plan
+
+
 def test_packing_is_gapless_and_tight(odd):
     rows = sequence_packing.pack_documents(odd).collect()
     ends: dict[int, int] = {}
