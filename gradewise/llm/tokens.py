@@ -44,6 +44,7 @@ class WordTokenizer:
     def __init__(self, vocabulary: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._clear()
 
@@ -53,18 +54,30 @@ class WordTokenizer:
         self.ids = np.zeros(1 << 16, dtype=np.uint32)
         self.ends = np.zeros(1 << 16, dtype=np.int64)
 
+    def _ids(self, words: list[str]) -> Iterator[list[int]]:
+        """Token ids per lower-case word.
+
+        The vocabulary's normaliser and pattern leave words of a to z as they are, so these go straight to its merges.
+        """
+        plain = [w.isascii() and w.isalpha() for w in words]
+        others = iter(self.tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+        for word, is_plain in zip(words, plain):
+            yield [token.id for token in self.model.tokenize(word)] if is_plain else next(others).ids
+
     def _learn(self, words: list[str]) -> None:
         at, used = len(self.known), int(self.ends[len(self.known)])
-        for encoding in self.tokenizer.encode_batch_fast(words, add_special_tokens=False):
-            new = encoding.ids
-            if used + len(new) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros(len(self.ids) + len(new), dtype=np.uint32)])
-            if at + 1 >= len(self.ends):
-                self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-            self.ids[used:used + len(new)] = new
-            used, at = used + len(new), at + 1
-            self.ends[at] = used
-        self.known.update(zip(words, range(len(self.known), at)))
+        found, lengths = [], []
+        for new in self._ids(words):
+            found += new
+            lengths.append(len(new))
+        stop, last = used + len(found), at + len(words)
+        if stop > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(stop, dtype=np.uint32)])
+        if last >= len(self.ends):
+            self.ends = np.concatenate([self.ends, np.zeros(last + 1, dtype=np.int64)])
+        self.ids[used:stop] = found
+        self.ends[at + 1:last + 1] = used + np.cumsum(lengths)
+        self.known.update(zip(words, range(at, last)))
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # The vocabulary's own pattern cuts between a letter or digit and punctuation, so a blank changes nothing.

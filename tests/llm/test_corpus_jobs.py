@@ -21,7 +21,7 @@ from gradewise.llm import (embedding_dedup, exact_dedup, language_id, quality_la
                            sequence_packing, shingle_join, source_mixing, token_counts, training_order)
 from gradewise.llm.shingles import shingle_set
 from gradewise.llm.tables import driver_table, read_table, work_path
-from gradewise.llm.tokens import read_vocabulary, word_tokenizer
+from gradewise.llm.tokens import WordTokenizer, read_vocabulary, word_tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, count long, key string, rep string"
 
@@ -156,6 +156,23 @@ def test_word_tokenizer_on_random_strings():
         assert ids.tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_plain_words_need_no_normaliser():
+    tokenizer = WordTokenizer(read_vocabulary())
+    texts = [prose(11, 500), "Plain WORDS o'clock"]
+    expected = [tokenizer.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    whole = tokenizer.tokenizer
+    seen: list[str] = []
+
+    class Recorder:
+        def encode_batch_fast(self, words, **options):
+            seen.extend(words)
+            return whole.encode_batch_fast(words, **options)
+
+    tokenizer.tokenizer = Recorder()
+    assert [ids.tolist() for ids in tokenizer.encode(pa.array(texts))] == expected
+    assert seen and not any(w.isalpha() for w in seen)
+
+
 def test_tables_of_the_driver_take_no_python_workers(spark, odd):
     rows = [(None, 1), ("x", 2)]
     fields = {"name": pa.string(), "n": pa.int64()}
